@@ -122,3 +122,34 @@ def import_snapshot(spark: SparkSession, snapshot: DataFrame, db: str, table: st
 def partition_values(df: DataFrame) -> DataFrame:
     """The distinct (year, month) pairs of a frame."""
     return df.select(F.col("year"), F.col("month")).distinct()
+
+
+def rewrite_partitions(spark: SparkSession, name: str, rows: DataFrame, affected: DataFrame) -> int:
+    """Replace exactly the ``affected`` (year, month) partitions of the table with ``rows``.
+
+    ``rows`` may be computed from the table itself: it is checkpointed to the
+    shared folder first, which cuts the lineage back to the files about to be
+    replaced. Affected partitions that end up without rows are emptied.
+    Returns the number of rows written.
+    """
+    rows = rows.select(*schema.TABLE_COLUMNS)
+    parts = affected.select(F.col("year").alias("_y"), F.col("month").alias("_m"))
+    keyed = rows.join(
+        parts, F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m")), "left_semi"
+    )
+    if keyed.isEmpty():
+        staged = None
+    else:
+        staged = keyed.checkpoint(eager=True)
+    emptied = affected.select("year", "month").where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    if staged is not None:
+        emptied = emptied.join(staged.select("year", "month").distinct(), ["year", "month"], "left_anti")
+    # One row per emptied partition: a bound set by the number of months, not by rows.
+    to_clear = [(r["year"], r["month"]) for r in emptied.collect()]
+    written = 0
+    if staged is not None:
+        written = staged.count()
+        insert_rows(staged, name, "replace_period")
+    if to_clear:
+        clear_partitions(spark, name, to_clear)
+    return written
