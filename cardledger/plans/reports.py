@@ -94,3 +94,19 @@ def monthly_card_summary(df: DataFrame, period: Period, money_scale: int | None
 def month_of(df: DataFrame) -> DataFrame:
     """Add the 'yyyy-MM' label of each transaction as ``month_label``."""
     return df.withColumn("month_label", month_label(F.col("transaction_date")))
+
+
+def reports_for_periods(df: DataFrame, periods: DataFrame, completed: bool, money_scale: int | None = None) -> DataFrame:
+    """Either report for several periods at once; each period's rows equal the single-period report.
+
+    ``periods`` holds (year, month) pairs; rows are filed under their own
+    transaction month and the figures are per (period, card).
+    """
+    rows = _source_columns(df.where(F.col("transaction_date").isNotNull()))
+    rows = filter_completed(rows) if completed else normalize_status(rows)
+    rows = rows.withColumns(
+        {"year": F.year("transaction_date").cast("int"), "month": F.month("transaction_date").cast("int")}
+    ).join(periods.select("year", "month").distinct(), ["year", "month"], "left_semi")
+    keys = ["year", "month", "card_number"]
+    figures = card_usage(rows, keys, money_scale).where(F.col("card_number").isNotNull())
+    return rows.join(figures, on=keys, how="left").select(*schema.REPORT_COLUMNS)

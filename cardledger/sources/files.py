@@ -100,7 +100,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header row, timestamps to the second, NULL as an empty field.
 
     Fields holding the delimiter, quotes or line breaks are quoted; an empty
-    string is written as a quoted empty field so it stays distinct from NULL.
+    string is written as a quoted empty field so it stays distinct from NULL,
+    and blanks at either end of a value are kept.
     """
     (
         df.write.mode("overwrite")
@@ -111,6 +112,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .option("escape", '"')
         .option("quote", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -126,6 +129,8 @@ def read_csv(spark: SparkSession, path: str, csv_schema=None) -> DataFrame:
         .option("nullValue", "")
         .option("escape", '"')
         .option("quote", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
