@@ -11,7 +11,7 @@ from cardledger.functions import categories
 from cardledger.jobs import DEFAULT_AS_OF, MONEY_SCALE, read_table
 from cardledger.jobs.changes import DEDUPE_TRANSACTIONS_SQL
 from cardledger.jobs.sqltext import total
-from cardledger.operators import analytics
+from cardledger.operators import analytics, sketches
 from cardledger.operators.changes import dedupe_transactions
 from cardledger.plans.ingest import reload_months
 
@@ -295,3 +295,23 @@ def card_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def expired_card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions made after their card's expiry date."""
     return analytics.expired_card_usage(_txn(spark, data_dir))
+
+
+def approx_distinct_cards_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cards active in each month."""
+    return sketches.approx_distinct_cards(_txn(spark, data_dir))
+
+
+def approx_amount_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile amount per month."""
+    return sketches.approx_amount_quantiles(_txn(spark, data_dir))
+
+
+def heavy_merchants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants taking at least two percent of a month's transactions."""
+    return sketches.heavy_merchants(_txn(spark, data_dir), 0.02)
+
+
+def sample_transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of dated transactions."""
+    return sketches.sample_by_month(_txn(spark, data_dir), 0.01, seed=42)

@@ -71,6 +71,9 @@ REPORT_ALL_EVERY_MONTH_SQL = (
     "FROM rows r LEFT JOIN usage u ON r.year = u.year AND r.month = u.month AND r.card_number = u.card_number"
 )
 
+# Reference SQL: the completed report written twice.
+REPORT_APPEND_WRITE_SQL = REPORT_COMPLETED_MONTH_SQL + " UNION ALL " + REPORT_COMPLETED_MONTH_SQL
+
 # Reference SQL: one row per card of December 2024 with its place by spend.
 MONTHLY_CARD_SUMMARY_SQL = (
     "WITH t AS (SELECT '2024-12' AS month, card_number, COUNT(transaction_id) AS total_transactions, "
