@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions;
 # dynamic partition overwrite keeps untouched periods when a period is
-# replaced; NTZ timestamps keep wall-clock values.
+# replaced.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,7 +24,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.timestampType": "TIMESTAMP_NTZ",
 }
 
 
