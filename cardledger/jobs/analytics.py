@@ -182,6 +182,14 @@ EXPIRED_CARD_USAGE_SQL = (
 )
 
 
+# Reference SQL: merchants with at least two percent of a month's rows (exact counts).
+HEAVY_MERCHANTS_BY_MONTH_SQL = (
+    f"WITH r AS (SELECT {_M} AS month, merchant_id FROM card_txn WHERE transaction_date IS NOT NULL AND merchant_id IS NOT NULL), "
+    "n AS (SELECT month, COUNT(*) AS n FROM r GROUP BY 1), c AS (SELECT month, merchant_id, COUNT(*) AS rows_estimate FROM r GROUP BY 1, 2) "
+    "SELECT c.month, c.merchant_id, c.rows_estimate FROM c JOIN n USING (month) WHERE c.rows_estimate >= 0.02 * n.n"
+)
+
+
 def _txn(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_txn")
 

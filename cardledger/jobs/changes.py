@@ -82,12 +82,9 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_into_table(spark: SparkSession, name: str, extract: DataFrame) -> int:
     """Merge an extract into a catalog table, rewriting only the partitions the merge touches."""
-    merged = changes.upsert(extract, spark.table(name)).persist()
-    try:
-        affected = changes.affected_partitions(merged)
-        return tables.rewrite_partitions(spark, name, merged.drop("_moved", "_left"), affected)
-    finally:
-        merged.unpersist()
+    merged = tables.stage(changes.upsert(extract, spark.table(name)))
+    affected = changes.affected_partitions(merged)
+    return tables.rewrite_partitions(spark, name, merged.drop("_moved", "_left"), affected, staged=True)
 
 
 def upsert_extract_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ so these groups stay small however many rows a card or merchant holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger import schema
@@ -22,21 +22,19 @@ def dedupe_transactions(df: DataFrame) -> DataFrame:
     The current row has the greatest ``updated_at`` (NULL lowest), then the
     greatest status in binary order (NULL lowest); remaining ties go by the
     other columns, so the choice is deterministic. Identical rows count once.
-    ``max`` of a struct is a partial aggregate, so re-deliveries collapse
-    before the shuffle.
+    The first-row filter lets Spark keep one row per id in every task before
+    the shuffle (window group limit), so re-deliveries collapse early.
     """
     rest = [c for c in schema.SOURCE_COLUMNS if c not in (ID, "updated_at", "transaction_status")]
-    ordered = F.struct(
-        F.col("updated_at").alias("updated_at"),
-        F.col("transaction_status").alias("transaction_status"),
-        *[F.col(c).alias(c) for c in rest],
-    )
+    order = [F.col("updated_at").desc_nulls_last(), F.col("transaction_status").desc_nulls_last()]
+    order += [F.col(c).desc_nulls_last() for c in rest]
+    first = F.row_number().over(Window.partitionBy(ID).orderBy(*order))
     with_id = (
         df.where(F.col(ID).isNotNull())
-        .groupBy(ID)
-        .agg(F.max(ordered).alias("_v"))
-        .select(ID, "_v.*")
         .select(*schema.SOURCE_COLUMNS)
+        .withColumn("_rn", first)
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
     )
     without_id = df.where(F.col(ID).isNull()).select(*schema.SOURCE_COLUMNS).distinct()
     return with_id.unionByName(without_id)

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger import schema
+from cardledger import schema, session
 from cardledger.functions.periods import Period
 from cardledger.operators.filters import filter_period
 from cardledger.sources.files import WriteResult, resolve_mode
@@ -124,32 +124,44 @@ def partition_values(df: DataFrame) -> DataFrame:
     return df.select(F.col("year"), F.col("month")).distinct()
 
 
-def rewrite_partitions(spark: SparkSession, name: str, rows: DataFrame, affected: DataFrame) -> int:
+def stage(rows: DataFrame) -> DataFrame:
+    """Materialise rows as Parquet in the shared folder, grouped by (year, month) for writing.
+
+    Cuts the lineage back to files about to be replaced. The staged files are
+    columnar, so later steps that need only the partition columns read only
+    those, and the rebalance leaves one writer task per partition (skewed
+    ones split) rather than every task writing into every partition.
+    """
+    spark = rows.sparkSession
+    path = session.new_run_dir(spark, "staging")
+    rows.hint("rebalance", "year", "month").write.format("parquet").save(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def rewrite_partitions(
+    spark: SparkSession, name: str, rows: DataFrame, affected: DataFrame, staged: bool = False
+) -> int:
     """Replace exactly the ``affected`` (year, month) partitions of the table with ``rows``.
 
-    ``rows`` may be computed from the table itself: it is checkpointed to the
-    shared folder first, which cuts the lineage back to the files about to be
-    replaced. Affected partitions that end up without rows are emptied.
-    Returns the number of rows written.
+    ``rows`` may be computed from the table itself; unless it is already
+    ``staged``, it is staged first. Affected partitions that end up without
+    rows are emptied. Returns the number of rows written.
     """
     rows = rows.select(*schema.TABLE_COLUMNS)
-    parts = affected.select(F.col("year").alias("_y"), F.col("month").alias("_m"))
+    parts = F.broadcast(affected.select(F.col("year").alias("_y"), F.col("month").alias("_m")).distinct())
     keyed = rows.join(
         parts, F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m")), "left_semi"
     )
-    if keyed.isEmpty():
-        staged = None
-    else:
-        staged = keyed.checkpoint(eager=True)
+    if not staged:
+        keyed = stage(keyed)
+    present = keyed.select("year", "month").distinct()
     emptied = affected.select("year", "month").where(F.col("year").isNotNull() & F.col("month").isNotNull())
-    if staged is not None:
-        emptied = emptied.join(staged.select("year", "month").distinct(), ["year", "month"], "left_anti")
     # One row per emptied partition: a bound set by the number of months, not by rows.
-    to_clear = [(r["year"], r["month"]) for r in emptied.collect()]
+    to_clear = [(r["year"], r["month"]) for r in emptied.join(present, ["year", "month"], "left_anti").collect()]
     written = 0
-    if staged is not None:
-        written = staged.count()
-        insert_rows(staged, name, "replace_period")
+    if not keyed.isEmpty():
+        written = keyed.count()
+        insert_rows(keyed, name, "replace_period")
     if to_clear:
         clear_partitions(spark, name, to_clear)
     return written

@@ -26,6 +26,7 @@ CASES = [
     (jobs.month_card_type_rollup, jobs.MONTH_CARD_TYPE_ROLLUP_SQL),
     (jobs.card_amount_outliers, jobs.CARD_AMOUNT_OUTLIERS_SQL),
     (jobs.expired_card_usage, jobs.EXPIRED_CARD_USAGE_SQL),
+    (jobs.heavy_merchants_by_month, jobs.HEAVY_MERCHANTS_BY_MONTH_SQL),
 ]
 
 
