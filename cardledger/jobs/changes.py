@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import schema, session
-from cardledger.jobs import read_table
+from cardledger.jobs import MONEY_SCALE, read_table
 from cardledger.jobs.sqltext import SOURCE_LIST, TABLE_LIST
 from cardledger.operators import changes
+from cardledger.plans import reports
 from cardledger.sources import tables
+from cardledger.sources.files import write_partitioned
 
 _TIE_ORDER = ", ".join(
     ["updated_at DESC NULLS LAST", "transaction_status DESC NULLS LAST"]
@@ -116,5 +118,18 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_months_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Months whose report contents change once the change feed is applied."""
-    return changes.changed_months(_start(spark, data_dir), read_table(spark, data_dir, "card_txn_changes"))
+    """Months whose report contents change once the change feed is applied; their reports are rewritten.
+
+    Both reports of every listed month are written again from the current
+    rows, replacing only those months.
+    """
+    start = _start(spark, data_dir)
+    feed = read_table(spark, data_dir, "card_txn_changes")
+    months = changes.changed_months(start, feed).persist()
+    current = changes.apply_change_feed(start, feed)
+    base = session.new_run_dir(spark, "restated_reports")
+    periods = months.where(F.col("year").isNotNull())
+    for completed, folder in ((True, "completed_transactions"), (False, "all_transactions")):
+        rows = reports.reports_for_periods(current, periods, completed, MONEY_SCALE)
+        write_partitioned(rows, f"{base}/{folder}", "replace_period", rebalance=True)
+    return months
