@@ -72,7 +72,9 @@ REPORT_ALL_EVERY_MONTH_SQL = (
 )
 
 # Reference SQL: the completed report written twice.
-REPORT_APPEND_WRITE_SQL = REPORT_COMPLETED_MONTH_SQL + " UNION ALL " + REPORT_COMPLETED_MONTH_SQL
+REPORT_APPEND_WRITE_SQL = (
+    f"SELECT * FROM ({REPORT_COMPLETED_MONTH_SQL}) UNION ALL SELECT * FROM ({REPORT_COMPLETED_MONTH_SQL})"
+)
 
 # Reference SQL: one row per card of December 2024 with its place by spend.
 MONTHLY_CARD_SUMMARY_SQL = (

@@ -88,15 +88,26 @@ def insert_rows(df: DataFrame, name: str, mode: str | None = None) -> None:
         rows.write.insertInto(name, overwrite=True)
 
 
-def clear_partitions(spark: SparkSession, name: str, partitions: list[tuple[int, int]]) -> None:
-    """Empty the given (year, month) partitions, for merges that move every row out of one."""
-    cols = ", ".join(schema.SOURCE_COLUMNS)
+def clear_partitions(spark: SparkSession, name: str, partitions: list[tuple[int | None, int | None]]) -> None:
+    """Empty the given (year, month) partitions, for merges that move every row out of one.
+
+    A partition with both values is overwritten with no rows, which removes
+    its files. One with a NULL value cannot be named in an overwrite, so it is
+    dropped from the catalog; reads go through the catalog, and a later write
+    to it replaces its folder.
+    """
+    casts = ", ".join(f"CAST(NULL AS {schema.TYPES[c].simpleString()}) AS {c}" for c in schema.SOURCE_COLUMNS)
     with _overwrite_mode(spark, "static"):
         for year, month in partitions:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (year={int(year)}, month={int(month)}) "
-                f"SELECT {cols} FROM {name} WHERE false"
-            )
+            if year is not None and month is not None:
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {name} PARTITION (year={int(year)}, month={int(month)}) "
+                    f"SELECT {casts} FROM range(0)"
+                )
+            else:
+                y = "NULL" if year is None else int(year)
+                m = "NULL" if month is None else int(month)
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (year={y}, month={m})")
 
 
 def load_rows(df: DataFrame, name: str, mode: str | None, output: str = "table") -> WriteResult:
@@ -155,9 +166,13 @@ def rewrite_partitions(
     if not staged:
         keyed = stage(keyed)
     present = keyed.select("year", "month").distinct()
-    emptied = affected.select("year", "month").where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    emptied = affected.select("year", "month").distinct().join(
+        present.select(F.col("year").alias("_py"), F.col("month").alias("_pm")),
+        F.col("year").eqNullSafe(F.col("_py")) & F.col("month").eqNullSafe(F.col("_pm")),
+        "left_anti",
+    )
     # One row per emptied partition: a bound set by the number of months, not by rows.
-    to_clear = [(r["year"], r["month"]) for r in emptied.join(present, ["year", "month"], "left_anti").collect()]
+    to_clear = [(r["year"], r["month"]) for r in emptied.collect()]
     written = 0
     if not keyed.isEmpty():
         written = keyed.count()

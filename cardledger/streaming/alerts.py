@@ -8,9 +8,11 @@ The queue is Spark's file sink, which commits each batch exactly once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +37,12 @@ def emit_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     rows = pd.concat(list(batches), ignore_index=True)
     first = rows.sort_values("created_at", na_position="first", kind="stable").head(1)
     state.update((True,))
-    yield first[QUEUE_COLUMNS]
+    yield first[["transaction_id", "card_number", "transaction_date", "transaction_amount"]]
+
+
+# The state function is shipped to the Python workers by value, so executors
+# need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def start_alert_queue(spark: SparkSession, source_folder: str, queue_path: str, checkpoint: str) -> StreamingQuery:
