@@ -275,3 +275,54 @@ def month_card_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-and-card totals in order of spend with their position."""
     return usage.order_by_spend(usage.month_card_totals(read_table(spark, data_dir, "card_txn"), MONEY_SCALE))
+
+
+# Reference SQL: the completed report of every month.
+REPORT_COMPLETED_EVERY_MONTH_SQL = (
+    "WITH rows AS (SELECT * REPLACE (upper(transaction_status) AS transaction_status), "
+    "CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month "
+    "FROM card_txn WHERE transaction_date IS NOT NULL AND transaction_status = 'Completed'), "
+    "usage AS (" + _usage_cte("rows", "year, month, card_number") + ") "
+    "SELECT r.card_number, " + ", ".join("r." + c for c in REPORT_REST.split(", ")) + ", "
+    "u.total_spent, u.transaction_count, u.avg_transaction_amount, r.year, r.month "
+    "FROM rows r LEFT JOIN usage u ON r.year = u.year AND r.month = u.month AND r.card_number = u.card_number"
+)
+
+_WAREHOUSE_JAN = (
+    "(SELECT * EXCLUDE (year, month) FROM txn_warehouse WHERE year = 2024 AND month = 1 AND "
+    + in_month("transaction_date", "2024-01-01 00:00:00", "2024-02-01 00:00:00") + ")"
+)
+
+# Reference SQL: January 2024's all-transactions report from the warehouse table.
+WAREHOUSE_MONTH_REPORT_SQL = (
+    f"WITH rows AS (SELECT * REPLACE (upper(transaction_status) AS transaction_status) FROM {_WAREHOUSE_JAN}), "
+    f"usage AS ({_usage_cte('rows')}) " + _report_select("rows", "2024", "1")
+)
+
+
+def report_completed_every_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the completed report of every month in one job and read it back."""
+    df = read_table(spark, data_dir, "card_txn")
+    periods = df.where(F.col("transaction_date").isNotNull()).select(
+        F.year("transaction_date").cast("int").alias("year"), F.month("transaction_date").cast("int").alias("month")
+    ).distinct()
+    report = reports.reports_for_periods(df, periods, completed=True, money_scale=MONEY_SCALE)
+    path = session.new_run_dir(spark, "completed_transactions_backfill")
+    write_partitioned(report, path, "replace_period", rebalance=True)
+    return read_partitioned(spark, path).select(*schema.REPORT_COLUMNS)
+
+
+def warehouse_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2024's all-transactions report read from the partitioned warehouse table.
+
+    The warehouse snapshot is filed as a catalog table; the report scans only
+    the period's partition, then drops rows whose date lies outside it.
+    """
+    from cardledger.sources import tables
+
+    base = session.new_run_dir(spark, "warehouse_report")
+    name = tables.import_snapshot(
+        spark, read_table(spark, data_dir, "txn_warehouse"), session.unique_name("warehouse"), "transactions", base
+    )
+    period = Period(2024, 1)
+    return reports.report_all(tables.scan_period(spark, name, period), period, MONEY_SCALE)

@@ -24,6 +24,9 @@ CASES = [
     (jobs.attach_card_usage, jobs.ATTACH_CARD_USAGE_SQL),
     (jobs.month_card_totals, jobs.MONTH_CARD_TOTALS_SQL),
     (jobs.order_by_spend, jobs.ORDER_BY_SPEND_SQL),
+    (jobs.report_append_write, jobs.REPORT_APPEND_WRITE_SQL),
+    (jobs.report_completed_every_month, jobs.REPORT_COMPLETED_EVERY_MONTH_SQL),
+    (jobs.warehouse_month_report, jobs.WAREHOUSE_MONTH_REPORT_SQL),
 ]
 
 
