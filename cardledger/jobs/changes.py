@@ -109,12 +109,12 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     Changes for unknown transactions are written to a findings folder for
     the source team.
     """
-    start = _start(spark, data_dir)
+    source = read_table(spark, data_dir, "card_txn")
     feed = read_table(spark, data_dir, "card_txn_changes")
-    changes.unknown_changes(start, feed).write.mode("overwrite").parquet(
-        session.new_run_dir(spark, "unknown_changes")
-    )
-    return changes.apply_change_feed(start, feed)
+    # The current rows hold exactly the source's non-NULL ids, so the id column alone finds unknown changes.
+    known = source.where(F.col("transaction_id").isNotNull()).select("transaction_id")
+    changes.unknown_changes(known, feed).write.mode("overwrite").parquet(session.new_run_dir(spark, "unknown_changes"))
+    return changes.apply_change_feed(_start(spark, data_dir), feed)
 
 
 def restate_months_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,13 +159,16 @@ def assign_ids(df: DataFrame, order: list[Column] | None = None) -> DataFrame:
 
     Rows are numbered by ``order`` (by default created_at ascending with NULL
     last, then transaction_date, then card_number) with a distributed
-    position, so no single task sees all of them. Rows with ids keep them.
+    position, so no single task sees all of them. A hash of the whole row
+    breaks the remaining ties, so many rows with equal keys still spread over
+    range partitions. Rows with ids keep them.
     """
     order = order or [
         F.col("created_at").asc_nulls_last(),
         F.col("transaction_date").asc_nulls_first(),
         F.col("card_number").asc_nulls_first(),
     ]
+    order = [*order, F.xxhash64(*schema.SOURCE_COLUMNS).asc()]
     top = df.select(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("m")).first()["m"]
     missing = df.where(F.col("transaction_id").isNull())
     numbered = with_position(missing, order, "_pos").withColumn(

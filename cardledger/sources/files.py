@@ -74,14 +74,13 @@ def write_if_rows(
 ) -> WriteResult:
     """Write unless ``df`` is empty; report the rows written or 'skipped'.
 
-    The frame is cached for the emptiness test, the count and the write, and
-    released afterwards.
+    The frame is cached for the count and the write, and released afterwards.
     """
     cached = df.persist()
     try:
-        if cached.isEmpty():
-            return WriteResult(output, 0, "skipped")
         rows = cached.count()
+        if rows == 0:
+            return WriteResult(output, 0, "skipped")
         write_partitioned(cached, path, mode, rebalance=rebalance)
         return WriteResult(output, rows, "written")
     finally:

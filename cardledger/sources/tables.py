@@ -114,9 +114,9 @@ def load_rows(df: DataFrame, name: str, mode: str | None, output: str = "table")
     """Write rows unless there are none; an empty load leaves the table untouched."""
     cached = df.persist()
     try:
-        if cached.isEmpty():
-            return WriteResult(output, 0, "skipped")
         rows = cached.count()
+        if rows == 0:
+            return WriteResult(output, 0, "skipped")
         insert_rows(cached, name, mode)
         return WriteResult(output, rows, "written")
     finally:
@@ -173,9 +173,8 @@ def rewrite_partitions(
     )
     # One row per emptied partition: a bound set by the number of months, not by rows.
     to_clear = [(r["year"], r["month"]) for r in emptied.collect()]
-    written = 0
-    if not keyed.isEmpty():
-        written = keyed.count()
+    written = keyed.count()
+    if written:
         insert_rows(keyed, name, "replace_period")
     if to_clear:
         clear_partitions(spark, name, to_clear)
