@@ -218,7 +218,7 @@ def ingest_month_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_month_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original load: December 2024 replaces the whole warehouse copy; the table afterwards."""
+    """A whole-table load: December 2024 replaces the whole warehouse copy; the table afterwards."""
     table, _ = _warehouse_copy(spark, data_dir, "replace_table")
     ingest_month(read_table(spark, data_dir, "card_txn"), table, DEFAULT_AS_OF, "replace_table")
     return spark.table(table).select(*schema.TABLE_COLUMNS)

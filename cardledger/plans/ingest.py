@@ -37,7 +37,7 @@ def ingest_month(source: DataFrame, table: str, as_of: dt.datetime, mode: str |
     """Load the month before ``as_of`` into the table; skipped when the month has no rows.
 
     ``replace_period`` replaces that month's partition only; ``replace_table``
-    replaces the whole table, as the original scheduled load did.
+    replaces the whole table with the month, dropping every other partition.
     """
     return tables.load_rows(period_rows(source, Period.before(as_of)), table, mode)
 

@@ -2,8 +2,7 @@
 
 Report folders are laid out ``path/year=Y/month=M/``. Three write modes:
 
-* ``append``: add the rows, as the original scheduled job did; a rerun
-  doubles the period's rows.
+* ``append``: add the rows; a rerun doubles the period's rows.
 * ``replace_period``: replace only the partitions the rows fall in (dynamic
   partition overwrite); other periods stay as they are. The default.
 * ``replace_table``: replace the whole folder with the rows.
