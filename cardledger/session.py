@@ -27,9 +27,25 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def configure(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
-    """Apply the recommended runtime settings to an existing session."""
-    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+# Sizing for a large cluster, to pass at submit time or to ``configure(cluster=True)``:
+# many initial shuffle partitions that adaptive execution coalesces to about
+# 256 MB each, 256 MB input splits, and runtime broadcast of join sides whose
+# measured size is under 64 MB (anything larger is sort-merge joined, with
+# skewed partitions split).
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
+def configure(spark: SparkSession, overrides: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Apply the recommended runtime settings to an existing session (and the cluster sizing if asked)."""
+    settings = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **(overrides or {})}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 

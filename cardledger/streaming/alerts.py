@@ -1,27 +1,22 @@
 """The fraud alert queue: each flagged transaction without a sent alert, emitted once.
 
-Rows are filtered on the JVM side first; only flagged, unsent rows reach the
-per-id state function, which emits the earliest-created such row of an id
-the first time the id is seen and remembers it in the checkpointed state.
-The queue is Spark's file sink, which commits each batch exactly once.
+Each micro-batch keeps its flagged, unsent rows, reduces them to the
+earliest-created row per id (NULL creation times first) with a grouped
+aggregate, which Spark pre-aggregates in every task, and appends the ids not
+already in the queue. A batch replayed after a failure therefore adds
+nothing twice, and each id is emitted once across restarts.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardledger import schema
+from cardledger.sources.paths import path_exists
 from cardledger.streaming.common import arrivals, run_until_caught_up
 
-QUEUE_SCHEMA = "transaction_id long, card_number string, transaction_date timestamp_ntz, transaction_amount double"
 QUEUE_COLUMNS = ["transaction_id", "card_number", "transaction_date", "transaction_amount"]
 
 
@@ -30,31 +25,36 @@ def needs_alert(df: DataFrame) -> DataFrame:
     return df.where(F.col("transaction_id").isNotNull() & unsent)
 
 
-def emit_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the id's earliest-created row unless the id was emitted before."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values("created_at", na_position="first", kind="stable").head(1)
-    state.update((True,))
-    yield first[["transaction_id", "card_number", "transaction_date", "transaction_amount"]]
+def earliest_per_id(df: DataFrame) -> DataFrame:
+    """The earliest-created row of each id; NULL creation times come first."""
+    arrival = F.struct(F.col("created_at").isNotNull().alias("_known"), F.col("created_at").alias("_at"))
+    row = F.struct(*[F.col(c) for c in QUEUE_COLUMNS[1:]])
+    return df.groupBy("transaction_id").agg(F.min_by(row, arrival).alias("_r")).select("transaction_id", "_r.*")
+
 
+class QueueNewAlerts:
+    """``foreachBatch`` writer appending ids not yet queued."""
 
-# The state function is shipped to the Python workers by value, so executors
-# need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    def __init__(self, queue_path: str):
+        self.queue_path = queue_path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        candidates = earliest_per_id(needs_alert(batch))
+        if path_exists(spark, self.queue_path):
+            queued = spark.read.parquet(self.queue_path).select("transaction_id")
+            candidates = candidates.join(queued, "transaction_id", "left_anti")
+        staged = candidates.select(*QUEUE_COLUMNS).persist()
+        if staged.count():
+            staged.write.mode("append").parquet(self.queue_path)
+        staged.unpersist()
 
 
 def start_alert_queue(spark: SparkSession, source_folder: str, queue_path: str, checkpoint: str) -> StreamingQuery:
-    stream = needs_alert(arrivals(spark, source_folder, schema.source_schema()))
-    queued = stream.select(*QUEUE_COLUMNS, "created_at").groupBy("transaction_id").applyInPandasWithState(
-        emit_once, QUEUE_SCHEMA, "emitted boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    stream = arrivals(spark, source_folder, schema.source_schema())
     return (
-        queued.writeStream.format("parquet")
-        .option("path", queue_path)
+        stream.writeStream.foreachBatch(QueueNewAlerts(queue_path))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
