@@ -77,3 +77,39 @@ def test_segments_one_row_per_card(spark, sf01):
     ).select("card_number").distinct().count()
     assert seg.count() == cards == seg.select("card_number").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def _auc(pairs):
+    """Area under the ROC curve by the rank-sum formula, ties averaged."""
+    import pandas as pd
+
+    df = pd.DataFrame(pairs, columns=["score", "label"])
+    ranks = df["score"].rank(method="average")
+    pos = df["label"].sum()
+    neg = len(df) - pos
+    return (ranks[df["label"] == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
+
+
+def test_fraud_scores_rank_later_months(spark, sf01):
+    scores = models.fraud_model_score(spark, sf01)
+    txn = spark.read.parquet(f"{sf01}/card_txn.parquet")
+    labels = models._current(spark, sf01).where("fraud_flag is not null").select("transaction_id", "fraud_flag")
+    pairs = [(r.fraud_score, int(r.fraud_flag)) for r in scores.join(labels, "transaction_id").collect()]
+    assert txn.count() > 0 and _auc(pairs) >= 0.65
+
+
+def test_segments_are_nearest_centroid_assignments(spark, sf01):
+    import numpy as np
+
+    from cardledger.operators.ml import SEGMENT_FEATURES
+
+    seg = models.card_spend_segments(spark, sf01).toPandas()
+    x = seg[list(SEGMENT_FEATURES)].fillna(0.0).to_numpy(dtype=float)
+    std = x.std(axis=0, ddof=1)
+    z = (x - x.mean(axis=0)) / np.where(std == 0, 1.0, std)
+    labels = seg["segment"].to_numpy()
+    centres = {k: z[labels == k].mean(axis=0) for k in np.unique(labels)}
+    keys = sorted(centres)
+    dist = np.stack([((z - centres[k]) ** 2).sum(axis=1) for k in keys], axis=1)
+    nearest = np.array(keys)[dist.argmin(axis=1)]
+    assert (nearest == labels).mean() >= 0.98
