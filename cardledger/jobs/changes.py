@@ -114,7 +114,7 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     # The current rows hold exactly the source's non-NULL ids, so the id column alone finds unknown changes.
     known = source.where(F.col("transaction_id").isNotNull()).select("transaction_id")
     changes.unknown_changes(known, feed).write.mode("overwrite").parquet(session.new_run_dir(spark, "unknown_changes"))
-    return changes.apply_change_feed(_start(spark, data_dir), feed)
+    return changes.apply_change_feed(_start(spark, data_dir), feed, changes.current_versions(source))
 
 
 def restate_months_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +125,9 @@ def restate_months_after_changes(spark: SparkSession, data_dir: str) -> DataFram
     """
     start = _start(spark, data_dir)
     feed = read_table(spark, data_dir, "card_txn_changes")
-    months = changes.changed_months(start, feed).persist()
-    current = changes.apply_change_feed(start, feed)
+    versions = changes.current_versions(read_table(spark, data_dir, "card_txn"))
+    months = changes.changed_months(start, feed, versions).persist()
+    current = changes.apply_change_feed(start, feed, versions)
     base = session.new_run_dir(spark, "restated_reports")
     periods = months.where(F.col("year").isNotNull())
     for completed, folder in ((True, "completed_transactions"), (False, "all_transactions")):

@@ -90,8 +90,17 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_seq"])
 
 
-def fold_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply changes to current rows; returns the remaining rows plus ``_removed`` for deleted ids.
+def current_versions(source: DataFrame) -> DataFrame:
+    """Each id's current ``updated_at``, as :func:`dedupe_transactions` would keep it.
+
+    The kept row has the greatest updated_at (NULL only if all are NULL), so
+    a column-pruned max per id gives the same value without the full rows.
+    """
+    return source.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.max("updated_at").alias("updated_at"))
+
+
+def fold_changes(start: DataFrame, changes: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Apply changes to current rows; returns the rows, ``_removed`` and the old changed fields.
 
     Per id, changes are taken in (updated_at, change_seq) order; one applies
     only when its updated_at is later than the row's current one (or that is
@@ -100,19 +109,26 @@ def fold_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
     row's updated_at, first of each updated_at. A 'D' among them removes the
     row; otherwise each field takes the value of the last applied change that
     gives one, and updated_at the last applied change's.
+
+    Only the narrow change rows are grouped; the per-id result is joined to
+    the start rows once. ``versions`` (id, updated_at of the start rows) may
+    be given when it is cheaper to compute than a projection of ``start``.
+    ``_old_<field>`` keeps the start values of the changed fields.
     """
     ch = distinct_changes(changes).select(
         ID, F.upper(F.trim("op")).alias("op"), *CHANGED_FIELDS, "updated_at", "change_seq"
     )
     first_of_time = ch.groupBy(ID, "updated_at").agg(F.min_by(F.struct(*ch.columns), "change_seq").alias("c")).select("c.*")
-    base = start.select(ID, F.col("updated_at").alias("_start_updated"))
+    base = (versions if versions is not None else start.select(ID, "updated_at")).select(
+        ID, F.col("updated_at").alias("_start_updated")
+    )
     applied = first_of_time.join(base, ID, "inner").where(_newer(F.col("updated_at"), F.col("_start_updated")))
     folded = applied.groupBy(ID).agg(
         F.max(F.col("op") == "D").alias("_removed"),
         F.max("updated_at").alias("_updated"),
         *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("updated_at"))).alias(f"_new_{f}") for f in CHANGED_FIELDS],
     )
-    joined = start.join(folded, ID, "left")
+    joined = start.select(*schema.SOURCE_COLUMNS).join(folded, ID, "left")
     return joined.select(
         *[
             F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in CHANGED_FIELDS
@@ -120,12 +136,14 @@ def fold_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
             for c in schema.SOURCE_COLUMNS
         ],
         F.coalesce(F.col("_removed"), F.lit(False)).alias("_removed"),
+        *[F.col(f).alias(f"_old_{f}") for f in CHANGED_FIELDS],
     )
 
 
-def apply_change_feed(start: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_change_feed(start: DataFrame, changes: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Current rows after the change feed: updates set changed fields, deletes remove rows, stale changes lose."""
-    return fold_changes(start, changes).where(~F.col("_removed")).drop("_removed")
+    folded = fold_changes(start, changes, versions).where(~F.col("_removed"))
+    return folded.select(*schema.SOURCE_COLUMNS)
 
 
 def unknown_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
@@ -133,19 +151,17 @@ def unknown_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
     return distinct_changes(changes).join(start.select(ID), ID, "left_anti")
 
 
-def changed_months(start: DataFrame, changes: DataFrame) -> DataFrame:
+def changed_months(start: DataFrame, changes: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Per (year, month) of transaction date: transactions whose report contents change, and removals.
 
     A transaction changes when removed or when status or a flag differs
     (NULL equals NULL); a new updated_at alone does not count.
     """
-    folded = fold_changes(start, changes).alias("n")
-    old = start.select(ID, *[F.col(c).alias(f"_old_{c}") for c in CHANGED_FIELDS])
-    cmp = folded.join(old, ID)
+    folded = fold_changes(start, changes, versions)
     differs = F.lit(False)
     for c in CHANGED_FIELDS:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    changed = cmp.where(F.col("_removed") | differs)
+    changed = folded.where(F.col("_removed") | differs)
     return changed.groupBy(
         F.year("transaction_date").cast("int").alias("year"), F.month("transaction_date").cast("int").alias("month")
     ).agg(
