@@ -41,11 +41,17 @@ def test_ingest_lands_each_row_once_across_restarts_and_replays(spark, rows):
     _arrive(dec.unionByName(dec.limit(3)), folder)  # a batch with re-deliveries
     _arrive(newer, folder)  # new versions of five ids are kept
     ingest.ingest_available(spark, folder, table, ckpt)
-    got = spark.read.schema(schema.table_schema()).parquet(table)
+    got = ingest.read_table_rows(spark, table)
     assert got.count() == rows.count() + 5
     assert got.select(*schema.SOURCE_COLUMNS).exceptAll(rows.unionByName(newer)).isEmpty()
 
 
+def test_row_hashes_tell_null_positions_apart(spark):
+    df = spark.createDataFrame([(None, "x"), ("x", None)], "a string, b string")
+    hashed = df.select(*ingest.row_hashes(("a", "b"))).distinct()
+    assert hashed.count() == 2
+
+
 def test_running_totals_take_late_rows(spark, rows):
     base = session.new_run_dir(spark, "t_totals")
     folder = f"{base}/in"
