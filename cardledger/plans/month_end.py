@@ -19,6 +19,7 @@ from cardledger.operators.analytics import report_month_counts
 from cardledger.plans import reports
 from cardledger.plans.ingest import ingest_month
 from cardledger.sources import tables
+from cardledger.sources.paths import path_exists
 from cardledger.sources.files import WriteResult, read_partitioned, resolve_mode, write_if_rows, write_partitioned
 
 STEPS = ("provision", "load", "completed_report", "all_report")
@@ -73,12 +74,9 @@ def month_end_run(
 def rows_present(spark: SparkSession, layout: Layout, period: Period) -> list[tuple[str, int]]:
     """Rows each output holds for the period."""
     def folder(path: str) -> int:
-        try:
-            df = read_partitioned(spark, path)
-        except Exception as err:  # a folder that was never written holds nothing
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return 0
-            raise
+        if not path_exists(spark, path):
+            return 0
+        df = read_partitioned(spark, path)
         return df.where((F.col("year") == period.year) & (F.col("month") == period.month)).count()
 
     return [

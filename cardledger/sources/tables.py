@@ -45,9 +45,8 @@ def recreate_table(spark: SparkSession, db: str, table: str, location: str | Non
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Column name, simple type name, partition flag and 1-based ordinal of each table column."""
-    cols = spark.catalog.listColumns(name)
-    rows = [(c.name, spark.table(name).schema[c.name].dataType.simpleString(), bool(c.isPartition), i + 1)
-            for i, c in enumerate(cols)]
+    types = {f.name: f.dataType.simpleString() for f in spark.table(name).schema.fields}
+    rows = [(c.name, types[c.name], bool(c.isPartition), i + 1) for i, c in enumerate(spark.catalog.listColumns(name))]
     return spark.createDataFrame(rows, "column_name string, data_type string, is_partition boolean, ordinal int")
 
 

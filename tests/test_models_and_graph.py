@@ -57,9 +57,16 @@ def test_chain_of_links_is_one_cluster(spark):
 
 
 def test_fraud_model_quality(spark, sf01):
+    from cardledger.jobs.changes import DEDUPE_TRANSACTIONS_SQL
+    from tests.compare import duck_rows
+
     row = models.fraud_model_train(spark, sf01).first()
-    df = spark.read.parquet(f"{sf01}/card_txn.parquet")
-    assert row.train_rows > 0 and row.test_rows > 0
+    _, counts = duck_rows(sf01, (
+        "SELECT COUNT(*) FILTER (WHERE transaction_date < TIMESTAMP '2025-07-01'), "
+        "COUNT(*) FILTER (WHERE transaction_date >= TIMESTAMP '2025-07-01') "
+        f"FROM ({DEDUPE_TRANSACTIONS_SQL}) WHERE fraud_flag IS NOT NULL AND transaction_date IS NOT NULL"
+    ))
+    assert (row.train_rows, row.test_rows) == counts[0]
     assert row.test_auc >= 0.65
 
 
@@ -93,7 +100,9 @@ def _auc(pairs):
 def test_fraud_scores_rank_later_months(spark, sf01):
     scores = models.fraud_model_score(spark, sf01)
     txn = spark.read.parquet(f"{sf01}/card_txn.parquet")
-    labels = models._current(spark, sf01).where("fraud_flag is not null").select("transaction_id", "fraud_flag")
+    labels = models._current(spark, sf01).where("fraud_flag is not null and transaction_id is not null").select(
+        "transaction_id", "fraud_flag"
+    )
     pairs = [(r.fraud_score, int(r.fraud_flag)) for r in scores.join(labels, "transaction_id").collect()]
     assert txn.count() > 0 and _auc(pairs) >= 0.65
 
