@@ -10,7 +10,7 @@ from cardledger import session
 from cardledger.functions import categories
 from cardledger.jobs import DEFAULT_AS_OF, MONEY_SCALE, read_table
 from cardledger.jobs.changes import DEDUPE_TRANSACTIONS_SQL
-from cardledger.jobs.sqltext import total
+from cardledger.jobs.sqltext import TABLE_LIST, total
 from cardledger.operators import analytics, sketches
 from cardledger.operators.changes import dedupe_transactions
 from cardledger.plans.ingest import reload_months
@@ -68,6 +68,13 @@ PARTITION_ROW_COUNTS_SQL = (
     "min(transaction_date) AS min_date, max(transaction_date) AS max_date FROM txn_warehouse GROUP BY 1, 2"
 )
 
+# Reference SQL: partitions holding repeated copies of rows.
+WAREHOUSE_DUPLICATE_ROWS_SQL = (
+    "SELECT year, month, SUM(n) AS rows, COUNT(*) AS distinct_rows, SUM(n) - COUNT(*) AS duplicate_copies "
+    f"FROM (SELECT year, month, COUNT(*) AS n FROM txn_warehouse GROUP BY {TABLE_LIST}) "
+    "GROUP BY year, month HAVING SUM(n) > COUNT(*)"
+)
+
 # Reference SQL: card ids with several card numbers.
 CARD_IDENTITY_CONFLICTS_SQL = (
     "SELECT card_id, COUNT(DISTINCT card_number) AS distinct_numbers, list_sort(list(DISTINCT card_number)) AS numbers "
@@ -230,6 +237,11 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.partition_row_counts(read_table(spark, data_dir, "txn_warehouse"))
 
 
+def warehouse_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse partitions holding rows written more than once, with the surplus copies."""
+    return analytics.duplicate_rows(read_table(spark, data_dir, "txn_warehouse"))
+
+
 def card_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card ids carrying more than one card number."""
     return analytics.card_identity_conflicts(_txn(spark, data_dir))

@@ -106,6 +106,16 @@ def partition_row_counts(warehouse: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_rows(warehouse: DataFrame) -> DataFrame:
+    """Per (year, month) partition value: rows, distinct rows and the surplus copies a retried append left."""
+    copies = warehouse.groupBy(*warehouse.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.groupBy("year", "month").agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("duplicate_copies"),
+    ).where(F.col("duplicate_copies") > 0)
+
+
 def card_identity_conflicts(df: DataFrame) -> DataFrame:
     """Card ids seen with two or more distinct card numbers, the numbers sorted in binary order.
 

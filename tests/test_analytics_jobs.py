@@ -27,6 +27,7 @@ CASES = [
     (jobs.card_amount_outliers, jobs.CARD_AMOUNT_OUTLIERS_SQL),
     (jobs.expired_card_usage, jobs.EXPIRED_CARD_USAGE_SQL),
     (jobs.heavy_merchants_by_month, jobs.HEAVY_MERCHANTS_BY_MONTH_SQL),
+    (jobs.warehouse_duplicate_rows, jobs.WAREHOUSE_DUPLICATE_ROWS_SQL),
 ]
 
 
