@@ -88,8 +88,14 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations per rule and column over the whole extract, with the rows checked."""
-    return quality.validation_summary(read_table(spark, data_dir, "card_txn"))
+    """Violations per rule and column over the whole extract, with the rows checked.
+
+    Every finding is raised as a warning for the load; a load that must stop
+    on some rules passes them to ``quality.enforce`` (or to the month-end run).
+    """
+    summary = quality.validation_summary(read_table(spark, data_dir, "card_txn"))
+    quality.enforce(summary, fail_rules=())
+    return summary
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ rule is a query that returns its violations as
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ class ValidationFailed(RuntimeError):
 
 
 def enforce(summary: DataFrame, fail_rules: tuple[str, ...] = ("not_null", "primary_key")) -> list[tuple]:
-    """Raise when a rule in ``fail_rules`` has violations; return the other findings as warnings.
+    """Raise when a rule in ``fail_rules`` has violations; warn about and return the other findings.
 
     The summary has one row per (rule, column), a size bounded by the schema.
     """
@@ -113,6 +114,8 @@ def enforce(summary: DataFrame, fail_rules: tuple[str, ...] = ("not_null", "prim
     failing = [f for f in findings if f[0] in fail_rules]
     if failing:
         raise ValidationFailed(f"load rejected: {failing}")
+    for rule, column, violations, rows in findings:
+        warnings.warn(f"{violations} of {rows} rows break {rule} on {column}", stacklevel=2)
     return findings
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.periods import Period
 from cardledger.operators.analytics import report_month_counts
+from cardledger.operators.filters import filter_period
+from cardledger.operators.quality import enforce, validation_summary
 from cardledger.plans import reports
 from cardledger.plans.ingest import ingest_month
 from cardledger.sources import tables
@@ -53,12 +55,19 @@ def month_end_run(
     as_of: dt.datetime,
     steps: tuple[str, ...] = STEPS,
     money_scale: int | None = None,
+    fail_rules: tuple[str, ...] | None = None,
 ) -> list[WriteResult]:
-    """Run the month-end steps for the month before ``as_of``; returns one result per written output."""
+    """Run the month-end steps for the month before ``as_of``; returns one result per written output.
+
+    With ``fail_rules``, the period's source rows are validated before the
+    load: violations of those rules stop the run, others are warnings.
+    """
     period = Period.before(as_of)
     results: list[WriteResult] = []
     if "provision" in steps:
         tables.provision_table(spark, layout.db, layout.table, layout.root)
+    if "load" in steps and fail_rules is not None:
+        enforce(validation_summary(filter_period(source, period)), fail_rules)
     if "load" in steps:
         results.append(ingest_month(source, layout.name, as_of, "replace_period"))
     loaded = tables.scan_period(spark, layout.name, period) if ({"completed_report", "all_report"} & set(steps)) else None

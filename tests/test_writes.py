@@ -101,3 +101,15 @@ def test_merge_empties_partitions_it_moves_rows_out_of(spark, source):
     merge_into_table(spark, name, one)
     rows = sorted((r.transaction_id, r.year, r.month) for r in spark.table(name).collect())
     assert rows == [(2, 2023, 3), (first, 2024, 10)]
+
+
+def test_validation_gate_stops_the_load(spark, source):
+    from cardledger.operators.quality import ValidationFailed
+
+    layout = _layout(spark)
+    broken = source.withColumn("merchant_id", F.when(F.col("transaction_id") % 7 == 0, None).otherwise(F.col("merchant_id")))
+    with pytest.raises(ValidationFailed):
+        month_end.month_end_run(spark, broken, layout, DEC, money_scale=2, fail_rules=("not_null",))
+    with pytest.warns(UserWarning):
+        results = month_end.month_end_run(spark, broken, layout, DEC, money_scale=2, fail_rules=("primary_key",))
+    assert results[0].status == "written"
