@@ -113,3 +113,21 @@ def test_validation_gate_stops_the_load(spark, source):
     with pytest.warns(UserWarning):
         results = month_end.month_end_run(spark, broken, layout, DEC, money_scale=2, fail_rules=("primary_key",))
     assert results[0].status == "written"
+
+
+def test_backfill_in_stretches_equals_run_by_run(spark, sf001):
+    from cardledger.functions.periods import Period as P
+
+    runs = spark.read.parquet(f"{sf001}/report_runs.parquet")
+    txn = spark.read.parquet(f"{sf001}/card_txn.parquet")
+    batched = _layout(spark)
+    month_end.backfill_reports(spark, runs, txn, batched, money_scale=2)
+    one_by_one = _layout(spark)
+    for r in runs.orderBy("requested_at", "run_id").collect():
+        period = P.before(r.as_of)
+        write_if_rows(reports.report_completed(txn, period, 2), one_by_one.completed_path, "c", r["mode"])
+        write_if_rows(reports.report_all(txn, period, 2), one_by_one.all_path, "a", r["mode"])
+    for a, b in ((batched.completed_path, one_by_one.completed_path), (batched.all_path, one_by_one.all_path)):
+        x = read_partitioned(spark, a).select(*schema.REPORT_COLUMNS)
+        y = read_partitioned(spark, b).select(*schema.REPORT_COLUMNS)
+        assert x.count() == y.count() and x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
