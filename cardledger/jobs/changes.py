@@ -83,10 +83,28 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_table(spark: SparkSession, name: str, extract: DataFrame) -> int:
-    """Merge an extract into a catalog table, rewriting only the partitions the merge touches."""
-    merged = tables.stage(changes.upsert(extract, spark.table(name)))
-    affected = changes.affected_partitions(merged)
-    return tables.rewrite_partitions(spark, name, merged.drop("_moved", "_left"), affected, staged=True)
+    """Merge an extract into a catalog table, reading and rewriting only the partitions it touches.
+
+    A column-pruned scan of (id, year, month) over the whole table finds the
+    partitions that hold an extract id or a repeated id (a retried append's
+    copies); with the partitions the extract rows land in, these are the
+    only ones whose full rows are read, merged and rewritten.
+    """
+    table = spark.table(name)
+    keys = table.select("transaction_id", "year", "month")
+    ids = changes.dedupe_transactions(extract).select("transaction_id", "transaction_date")
+    holding = keys.join(ids.select("transaction_id").where(F.col("transaction_id").isNotNull()), "transaction_id", "left_semi")
+    repeated = keys.groupBy("transaction_id", "year", "month").count().where(F.col("count") > 1)
+    landing = ids.select(F.year("transaction_date").cast("int").alias("year"), F.month("transaction_date").cast("int").alias("month"))
+    candidates = holding.select("year", "month").unionByName(repeated.select("year", "month")).unionByName(landing).distinct()
+    candidates = candidates.persist()
+    try:
+        in_scope = tables.rows_in_partitions(table, candidates)
+        merged = tables.stage(changes.upsert(extract, in_scope))
+        affected = changes.affected_partitions(merged)
+        return tables.rewrite_partitions(spark, name, merged.drop("_moved", "_left"), affected, staged=True)
+    finally:
+        candidates.unpersist()
 
 
 def upsert_extract_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,25 @@ def partition_values(df: DataFrame) -> DataFrame:
     return df.select(F.col("year"), F.col("month")).distinct()
 
 
+def partition_filter(partitions: DataFrame):
+    """A predicate on year and month naming the given partitions (NULL keys included).
+
+    The list has one row per month, so it is collected and written into the
+    predicate as literals, which lets the scan skip every other partition's
+    files before reading them.
+    """
+    values = [(r["year"], r["month"]) for r in partitions.select("year", "month").distinct().collect()]
+    cond = F.lit(False)
+    for year, month in values:
+        cond = cond | (F.col("year").eqNullSafe(F.lit(year).cast("int")) & F.col("month").eqNullSafe(F.lit(month).cast("int")))
+    return cond
+
+
+def rows_in_partitions(table: DataFrame, partitions: DataFrame) -> DataFrame:
+    """The table's rows in the given (year, month) partitions, reading only those partitions."""
+    return table.where(partition_filter(partitions))
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Materialise rows as Parquet in the shared folder, grouped by (year, month) for writing.
 
@@ -157,11 +176,7 @@ def rewrite_partitions(
     ``staged``, it is staged first. Affected partitions that end up without
     rows are emptied. Returns the number of rows written.
     """
-    rows = rows.select(*schema.TABLE_COLUMNS)
-    parts = F.broadcast(affected.select(F.col("year").alias("_y"), F.col("month").alias("_m")).distinct())
-    keyed = rows.join(
-        parts, F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m")), "left_semi"
-    )
+    keyed = rows_in_partitions(rows.select(*schema.TABLE_COLUMNS), affected)
     if not staged:
         keyed = stage(keyed)
     present = keyed.select("year", "month").distinct()
