@@ -92,7 +92,8 @@ def merge_into_table(spark: SparkSession, name: str, extract: DataFrame) -> int:
     """
     table = spark.table(name)
     keys = table.select("transaction_id", "year", "month")
-    ids = changes.dedupe_transactions(extract).select("transaction_id", "transaction_date")
+    # Raw extract rows give a superset of the partitions its current versions touch.
+    ids = extract.select("transaction_id", "transaction_date")
     holding = keys.join(ids.select("transaction_id").where(F.col("transaction_id").isNotNull()), "transaction_id", "left_semi")
     repeated = keys.groupBy("transaction_id", "year", "month").count().where(F.col("count") > 1)
     landing = ids.select(F.year("transaction_date").cast("int").alias("year"), F.month("transaction_date").cast("int").alias("month"))

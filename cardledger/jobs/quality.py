@@ -94,8 +94,9 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     on some rules passes them to ``quality.enforce`` (or to the month-end run).
     """
     summary = quality.validation_summary(read_table(spark, data_dir, "card_txn"))
-    quality.enforce(summary, fail_rules=())
-    return summary
+    # At most one row per rule and column: computed once, warned about, returned as collected.
+    findings = quality.enforce(summary, fail_rules=())
+    return spark.createDataFrame(findings, summary.schema)
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:

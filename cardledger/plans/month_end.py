@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions.periods import Period
+from cardledger.functions.periods import Period, previous_month_bounds
 from cardledger.operators.analytics import report_month_counts
 from cardledger.operators.filters import filter_period
 from cardledger.operators.quality import enforce, validation_summary
@@ -101,8 +101,6 @@ def run_counts(runs: DataFrame, source: DataFrame) -> DataFrame:
     The month counts come from one aggregation over the source, joined to
     the runs, instead of one scan per run.
     """
-    from cardledger.functions.periods import previous_month_bounds
-
     periods = runs.select("run_id", previous_month_bounds(F.col("as_of")).alias("b")).select(
         "run_id", F.col("b.period_year").alias("period_year"), F.col("b.period_month").alias("period_month")
     )
