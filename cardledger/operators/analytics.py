@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger import schema
 from cardledger.functions import categories
 from cardledger.functions.periods import month_index, month_label, month_start, ntz
 from cardledger.operators.usage import money_total

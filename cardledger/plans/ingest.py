@@ -21,10 +21,15 @@ from cardledger.sources.files import WriteResult, write_partitioned
 
 
 def typed_rows(df: DataFrame) -> DataFrame:
-    """The 22 source columns bound by name and cast to the table types; a missing column is an error."""
+    """The 22 source columns bound by name and cast to the table types.
+
+    A missing or an extra column is an error: rows of another shape are not
+    the source table.
+    """
     missing = [c for c in schema.SOURCE_COLUMNS if c not in df.columns]
-    if missing:
-        raise ValueError(f"source rows lack columns {missing}")
+    extra = [c for c in df.columns if c not in schema.SOURCE_COLUMNS]
+    if missing or extra:
+        raise ValueError(f"source rows do not match the schema: missing {missing}, extra {extra}")
     return df.select(*[F.col(c).cast(schema.TYPES[c]).alias(c) for c in schema.SOURCE_COLUMNS])
 
 

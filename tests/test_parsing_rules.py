@@ -79,3 +79,14 @@ def test_empty_string_is_not_null(spark):
     df = _txn(spark, card_id="")
     assert "card_id" not in {r.column_name for r in quality.check_not_null(df).collect()}
     assert "card_number" in {r.column_name for r in quality.check_not_null(df).collect()}
+
+
+def test_typed_rows_rejects_other_shapes(spark):
+    from cardledger.plans.ingest import typed_rows
+
+    df = _txn(spark)
+    assert typed_rows(df).columns == list(schema.SOURCE_COLUMNS)
+    with pytest.raises(ValueError, match="extra"):
+        typed_rows(df.withColumn("surplus", df.transaction_id))
+    with pytest.raises(ValueError, match="missing"):
+        typed_rows(df.drop("cvv_code"))
