@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.session import shared_dir
+
 
 def _stars(df: DataFrame, key: Column) -> DataFrame:
     pairs = df.select(key.alias("_k"), F.col("card_number").alias("u")).where(
@@ -53,6 +55,7 @@ def _converged(edges: DataFrame) -> bool:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Each node with the smallest node of its component as ``component``."""
+    shared_dir(edges.sparkSession)
     current = edges.checkpoint(eager=True)
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint(eager=True)

@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``, which should be a total order."""
+    shared_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
     # The ids depend on how rows fall into partitions; pin them before using them twice.
     ordered = ordered.checkpoint(eager=True)
