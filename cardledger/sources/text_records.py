@@ -9,7 +9,7 @@ generated code on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger import schema
@@ -94,6 +94,10 @@ def split_records(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def first_per_id(good: DataFrame) -> DataFrame:
-    """One row per transaction id: the one at the lowest (source_file, line_no)."""
-    ordered = F.struct(*[F.col(c) for c in (*KEY_COLUMNS, *schema.SOURCE_COLUMNS)])
-    return good.groupBy("transaction_id").agg(F.min(ordered).alias("_r")).select("_r.*").select(*schema.SOURCE_COLUMNS)
+    """One row per transaction id: the one at the lowest (source_file, line_no).
+
+    The first-row filter lets Spark keep one row per id in every task before
+    the shuffle, so repeats collapse early.
+    """
+    first = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*KEY_COLUMNS))
+    return good.withColumn("_rn", first).where(F.col("_rn") == 1).select(*schema.SOURCE_COLUMNS)
