@@ -8,6 +8,7 @@ by position.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,15 @@ def qualified(db: str, table: str) -> str:
     return f"`{db}`.`{table}`"
 
 
-def provision_table(spark: SparkSession, db: str, table: str, location: str | None = None) -> str:
+def provision_table(
+    spark: SparkSession, db: str, table: str, location: str | None = None, table_folder: str | None = None
+) -> str:
     """Create the database and the empty partitioned table if they do not exist. Safe to repeat."""
     known = {d.name for d in spark.catalog.listDatabases()}
     if db not in known:
         loc = f" LOCATION '{location}/{db}.db'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{loc}")
-    loc = f" LOCATION '{location}/{db}.db/{table}'" if location else ""
+    loc = f" LOCATION '{location}/{db}.db/{table_folder or table}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified(db, table)} ({schema.table_ddl()}) "
         f"USING parquet OPTIONS (compression 'snappy') PARTITIONED BY (year, month){loc}"
@@ -38,9 +41,14 @@ def provision_table(spark: SparkSession, db: str, table: str, location: str | No
 
 
 def recreate_table(spark: SparkSession, db: str, table: str, location: str | None = None) -> str:
-    """Drop the table if present and create it again, empty, exactly as provisioning does."""
+    """Drop the table if present and create it again, empty, with the same schema and partitioning.
+
+    The table is created in a new folder: dropping a table at an explicit
+    location keeps its files, and a partition written later under the old
+    folder would show them again.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {qualified(db, table)}")
-    return provision_table(spark, db, table, location)
+    return provision_table(spark, db, table, location, table_folder=f"{table}-{uuid.uuid4().hex[:8]}")
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:

@@ -131,3 +131,16 @@ def test_backfill_in_stretches_equals_run_by_run(spark, sf001):
         x = read_partitioned(spark, a).select(*schema.REPORT_COLUMNS)
         y = read_partitioned(spark, b).select(*schema.REPORT_COLUMNS)
         assert x.count() == y.count() and x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+
+
+def test_recreated_table_does_not_show_old_rows(spark, source):
+    base = session.new_run_dir(spark, "recreate")
+    db = session.unique_name("w")
+    name = tables.provision_table(spark, db, "t", base)
+    ingest_month(source, name, DEC, "replace_period")
+    tables.recreate_table(spark, db, "t", base)
+    assert spark.table(name).count() == 0
+    ingest_month(source, name, NOV, "append")
+    assert sorted({(r.year, r.month) for r in spark.table(name).collect()}) == [(2024, 11)]
+    ingest_month(source, name, DEC, "append")
+    assert spark.table(name).count() == 600
