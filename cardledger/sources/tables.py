@@ -100,8 +100,9 @@ def clear_partitions(spark: SparkSession, name: str, partitions: list[tuple[int
 
     A partition with both values is overwritten with no rows, which removes
     its files. One with a NULL value cannot be named in an overwrite, so it is
-    dropped from the catalog; reads go through the catalog, and a later write
-    to it replaces its folder.
+    dropped from the catalog and its files are left in place: reads go
+    through the catalog and no longer see them, and the next overwrite of
+    that partition (the only way merges write) replaces the folder.
     """
     casts = ", ".join(f"CAST(NULL AS {schema.TYPES[c].simpleString()}) AS {c}" for c in schema.SOURCE_COLUMNS)
     with _overwrite_mode(spark, "static"):
