@@ -188,15 +188,11 @@ def rewrite_partitions(
     keyed = rows_in_partitions(rows.select(*schema.TABLE_COLUMNS), affected)
     if not staged:
         keyed = stage(keyed)
-    present = keyed.select("year", "month").distinct()
-    emptied = affected.select("year", "month").distinct().join(
-        present.select(F.col("year").alias("_py"), F.col("month").alias("_pm")),
-        F.col("year").eqNullSafe(F.col("_py")) & F.col("month").eqNullSafe(F.col("_pm")),
-        "left_anti",
-    )
-    # One row per emptied partition: a bound set by the number of months, not by rows.
-    to_clear = [(r["year"], r["month"]) for r in emptied.collect()]
-    written = keyed.count()
+    # One row per written partition: which partitions get rows, and how many, in one small job.
+    counts = {(r["year"], r["month"]): r["count"] for r in keyed.groupBy("year", "month").count().collect()}
+    listed = {(r["year"], r["month"]) for r in affected.select("year", "month").distinct().collect()}
+    to_clear = sorted(listed - set(counts), key=repr)
+    written = sum(counts.values())
     if written:
         insert_rows(keyed, name, "replace_period")
     if to_clear:
