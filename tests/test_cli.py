@@ -22,3 +22,9 @@ def test_month_end_from_command_line(spark, sf001, capsys):
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert [r["output"] for r in out] == ["table", "completed_report", "all_report"]
     assert all(r["status"] == "written" for r in out)
+
+
+def test_job_from_command_line(spark, sf001):
+    out = session.new_run_dir(spark, "cli_job")
+    cli.main(["job", "analytics.merchant_monthly_totals", sf001, out])
+    assert spark.read.parquet(out).columns == ["month", "merchant_id", "rows", "cards", "total_spent"]

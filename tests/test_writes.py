@@ -144,3 +144,13 @@ def test_recreated_table_does_not_show_old_rows(spark, source):
     assert sorted({(r.year, r.month) for r in spark.table(name).collect()}) == [(2024, 11)]
     ingest_month(source, name, DEC, "append")
     assert spark.table(name).count() == 600
+
+
+def test_reload_writes_exactly_the_listed_months(spark, source):
+    from cardledger.plans.ingest import reload_months
+
+    path = session.new_run_dir(spark, "reload")
+    months = spark.createDataFrame([(2024, 10), (2024, 12)], "year int, month int")
+    reload_months(source, months, path)
+    reload_months(source, months, path)
+    assert _months(spark, path) == [(2024, 10, 300), (2024, 12, 300)]
