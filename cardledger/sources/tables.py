@@ -138,26 +138,27 @@ def import_snapshot(spark: SparkSession, snapshot: DataFrame, db: str, table: st
     return name
 
 
-def partition_values(df: DataFrame) -> DataFrame:
-    """The distinct (year, month) pairs of a frame."""
-    return df.select(F.col("year"), F.col("month")).distinct()
 
+def partition_values(partitions: DataFrame) -> list[tuple[int | None, int | None]]:
+    """The distinct (year, month) pairs of a frame, collected: one row per month."""
+    return [(r["year"], r["month"]) for r in partitions.select("year", "month").distinct().collect()]
 
-def partition_filter(partitions: DataFrame):
+
+def partition_filter(partitions: DataFrame | list[tuple[int | None, int | None]]):
     """A predicate on year and month naming the given partitions (NULL keys included).
 
     The list has one row per month, so it is collected and written into the
     predicate as literals, which lets the scan skip every other partition's
     files before reading them.
     """
-    values = [(r["year"], r["month"]) for r in partitions.select("year", "month").distinct().collect()]
+    values = partitions if isinstance(partitions, list) else partition_values(partitions)
     cond = F.lit(False)
     for year, month in values:
         cond = cond | (F.col("year").eqNullSafe(F.lit(year).cast("int")) & F.col("month").eqNullSafe(F.lit(month).cast("int")))
     return cond
 
 
-def rows_in_partitions(table: DataFrame, partitions: DataFrame) -> DataFrame:
+def rows_in_partitions(table: DataFrame, partitions: DataFrame | list[tuple[int | None, int | None]]) -> DataFrame:
     """The table's rows in the given (year, month) partitions, reading only those partitions."""
     return table.where(partition_filter(partitions))
 
@@ -185,12 +186,12 @@ def rewrite_partitions(
     ``staged``, it is staged first. Affected partitions that end up without
     rows are emptied. Returns the number of rows written.
     """
-    keyed = rows_in_partitions(rows.select(*schema.TABLE_COLUMNS), affected)
+    listed = set(partition_values(affected))
+    keyed = rows_in_partitions(rows.select(*schema.TABLE_COLUMNS), sorted(listed, key=repr))
     if not staged:
         keyed = stage(keyed)
     # One row per written partition: which partitions get rows, and how many, in one small job.
     counts = {(r["year"], r["month"]): r["count"] for r in keyed.groupBy("year", "month").count().collect()}
-    listed = {(r["year"], r["month"]) for r in affected.select("year", "month").distinct().collect()}
     to_clear = sorted(listed - set(counts), key=repr)
     written = sum(counts.values())
     if written:
