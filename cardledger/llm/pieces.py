@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -33,8 +34,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
 # Words kept with their ids in each Python worker.
-REMEMBERED = 300_000
-BLOCK_BYTES = 1 << 22
+REMEMBERED = 200_000
+BLOCK_BYTES = 1 << 20
 
 
 class CharacterMap:
@@ -84,7 +85,7 @@ class PieceEncoder:
         rules.ClearField("precompiled_charsmap")
         rules.name, rules.add_dummy_prefix, rules.remove_extra_whitespaces = "identity", False, False
         self.segmenter = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _normalise_one(self, source: bytes) -> tuple[bytes, list[int]]:
         """Normalised bytes of one text, and for each of them and their end the source byte it came from."""
@@ -156,11 +157,13 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, self.segmenter.encode([w.decode() for w in new], num_threads=1)))
+        # Ids are kept as the bytes of 32-bit numbers, a fraction of the size of lists.
+        encoded = self.segmenter.encode([w.decode() for w in new], num_threads=1)
+        self.known.update((w, array("i", ids).tobytes()) for w, ids in zip(new, encoded))
         pieces = [self.known[w] for w in distinct]
-        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        counts = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         first = np.cumsum(counts) - counts
-        flat = np.fromiter(chain.from_iterable(pieces), np.int64, int(counts.sum()))
+        flat = np.frombuffer(b"".join(pieces), np.int32)
         sizes = self.sizes[flat]
         for k in np.unique(np.searchsorted(first, np.flatnonzero(flat == self.unknown), side="right") - 1).tolist():
             surfaces = self.segmenter.encode(distinct[k].decode(), out_type=str)
