@@ -21,6 +21,7 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+FACTOR = 0xD6E8FEB86659FD93
 _BASE = 0x9E3779B97F4A7C15 | 5
 _VALUE = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -93,7 +94,7 @@ class Words:
         return np.arange(len(self.starts)) + size <= np.repeat(self.first[1:], self.counts)
 
 
-def window_hashes(hashes: np.ndarray, size: int, factor: int = 0xD6E8FEB86659FD93) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, size: int, factor: int = FACTOR) -> np.ndarray:
     """A hash of every ``size`` consecutive word hashes (one value per start, windows cut at the end left out)."""
     n = max(len(hashes) - size + 1, 0)
     out = hashes[:n].copy()
