@@ -74,7 +74,7 @@ class Chunk:
 
 
 def numbers(column: pa.ChunkedArray) -> np.ndarray:
-    """All values of a column of lists of longs."""
+    """All values of a column of lists of whole numbers."""
     flat = pc.list_flatten(column)
     return flat.to_numpy() if len(flat) else np.zeros(0, np.int64)
 
@@ -88,5 +88,5 @@ def by_group(group: np.ndarray, name: str, columns: dict[str, np.ndarray], fixed
     out |= {k: pa.array(np.full(len(edges) - 1, v), pa.int32()) for k, v in (fixed or {}).items()}
     offsets = pa.array(edges, pa.int32())
     for k, values in columns.items():
-        out[k] = pa.ListArray.from_arrays(offsets, pa.array(values[order].astype(np.int64, copy=False)))
+        out[k] = pa.ListArray.from_arrays(offsets, pa.array(values[order].view(np.int64) if values.dtype == np.uint64 else values[order]))
     return pa.table(out)

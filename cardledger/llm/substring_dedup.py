@@ -74,10 +74,11 @@ def _first_of_key(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _owners(table: pa.Table, chunk: chunks.Chunk, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Id (nulls smallest), version and place in the document of the given words."""
+    """Id (nulls smallest), version and place in the document of the given words, no wider than needed."""
     ids = table["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
     row = chunk.document[at]
-    return ids[row], table["version"].to_numpy()[row], at - chunk.first[row]
+    versions = (table["version"].to_numpy() >> 32).astype(np.int32)
+    return ids[row], versions[row], (at - chunk.first[row]).astype(np.int32)
 
 
 def _ask_windows(n_buckets: int):
@@ -97,7 +98,7 @@ def _ask_windows(n_buckets: int):
         order, begins, later = _first_of_key(first, second, ids, versions, places)
         head = order[begins]
         run = np.cumsum(begins) - 1
-        here = np.bincount(run, later, minlength=len(head)).astype(bool).astype(np.int64)
+        here = np.bincount(run, later, minlength=len(head)).astype(bool).astype(np.int8)
         columns = {"first": first[head], "second": second[head], "id": ids[head], "version": versions[head], "place": places[head], "again": here}
         bucket = (first[head].view(np.uint64) % np.uint64(n_buckets)).astype(np.int32)
         return chunks.by_group(bucket, "bucket", columns, {"chunk": table["chunk"][0].as_py() if len(table) else 0})
@@ -113,7 +114,7 @@ def _answer_windows(table: pa.Table) -> pa.Table:
     order, _, later = _first_of_key(*columns[:5])
     keep = later | (columns[5][order] > 0)
     rows = order[keep]
-    answer = {"first": columns[0][rows], "second": columns[1][rows], "lost": later[keep].astype(np.int64)}
+    answer = {"first": columns[0][rows], "second": columns[1][rows], "lost": later[keep].astype(np.int8)}
     return chunks.by_group(chunk[rows], "chunk", answer)
 
 
@@ -148,9 +149,9 @@ def remove_repeated_passages(documents: DataFrame, chunk_bytes: int = chunks.CHU
     shared = anchors.groupBy("bucket").applyInArrow(_answer_anchors, "chunk int, keys array<long>")
     windows = dealt.cogroup(shared.groupBy("chunk")).applyInArrow(
         _ask_windows(n),
-        "bucket int, chunk int, first array<long>, second array<long>, id array<long>, version array<long>, place array<long>, again array<long>",
+        "bucket int, chunk int, first array<long>, second array<long>, id array<long>, version array<int>, place array<int>, again array<tinyint>",
     )
-    repeats = windows.groupBy("bucket").applyInArrow(_answer_windows, "chunk int, first array<long>, second array<long>, lost array<long>")
+    repeats = windows.groupBy("bucket").applyInArrow(_answer_windows, "chunk int, first array<long>, second array<long>, lost array<tinyint>")
     return dealt.cogroup(repeats.groupBy("chunk")).applyInArrow(_remove, "doc_id long, n_words long, n_removed long, kept string")
 
 
