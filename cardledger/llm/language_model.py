@@ -80,11 +80,19 @@ def _sum_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _summarise(table: pa.Table) -> pa.Table:
     """A bucket's number of words and tokens, and its most frequent words."""
     keys, counts = _sum_counts(table)
+    return _most_frequent(table["bucket"][0].as_py(), len(keys), int(counts.sum()), keys, counts)
+
+
+def _merge(table: pa.Table) -> pa.Table:
+    """The same for several buckets together."""
+    totals = (int(table[n].to_numpy().sum()) for n in ("distinct", "tokens"))
+    return _most_frequent(0, *totals, chunks.numbers(table["keys"]).view(np.uint64), chunks.numbers(table["counts"]))
+
+
+def _most_frequent(bucket: int, distinct: int, tokens: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     top = np.lexsort((keys, -counts))[: gru.COMMON]
-    return pa.table({
-        "distinct": [len(keys)], "tokens": [int(counts.sum())],
-        "keys": pa.array([keys[top].view(np.int64).tolist()], pa.list_(pa.int64())), "counts": pa.array([counts[top].tolist()], pa.list_(pa.int64())),
-    })
+    lists = [pa.array([v[top].astype(np.int64).tolist()], pa.list_(pa.int64())) for v in (keys.view(np.int64), counts)]
+    return pa.table([pa.array([bucket], pa.int32()), [distinct], [tokens], *lists], names=["bucket", "distinct", "tokens", "keys", "counts"])
 
 
 class Vocabulary:
@@ -93,10 +101,13 @@ class Vocabulary:
     def __init__(self, documents: DataFrame, n_buckets: int):
         spark = documents.sparkSession
         stored = session.new_run_dir(spark, "word-counts")
+        schema = "bucket int, distinct long, tokens long, keys array<long>, counts array<long>"
         (
             documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(_count_words(n_buckets), "bucket int, keys array<long>, counts array<long>")
-            .groupBy("bucket").applyInArrow(_summarise, "distinct long, tokens long, keys array<long>, counts array<long>")
+            .groupBy("bucket").applyInArrow(_summarise, schema)
+            # Each group merges about as many buckets as there are groups.
+            .groupBy(F.pmod("bucket", F.lit(math.isqrt(n_buckets)))).applyInArrow(_merge, schema)
             .write.parquet(stored)
         )
         buckets = spark.read.parquet(stored)
