@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger import session
 from cardledger.functions import categories
 from cardledger.functions.periods import month_index, month_label, month_start, ntz
 from cardledger.operators.usage import money_total
@@ -287,6 +288,7 @@ def card_amount_outliers(current: DataFrame, min_amounts: int = 10, sigmas: floa
         .agg(F.count(F.col("transaction_amount")).alias("_n"), F.avg(F.col("transaction_amount")).alias("card_mean"), F.stddev_pop(F.col("transaction_amount")).alias("card_stddev"))
         .where(F.col("_n") >= min_amounts)
     )
+    stats = session.stored(stats, "card-amounts")
     return (
         rows.join(stats, "card_number")
         .where(F.col("transaction_amount") > F.col("card_mean") + F.lit(sigmas) * F.col("card_stddev"))

@@ -50,30 +50,38 @@ def upsert(extract: DataFrame, warehouse: DataFrame) -> DataFrame:
 
     The extract is de-duplicated first; identical warehouse rows count once.
     For an id on both sides the extract row wins unless the warehouse row has
-    a strictly later ``updated_at``. Warehouse-only ids stay as filed; new
+    a strictly later ``updated_at``; of several warehouse versions of such an id
+    the latest is compared and the others go. Warehouse-only ids stay as filed; new
     ids and id-less extract rows are inserted. A written row takes year and
     month of its date. ``_moved`` marks rows that the merge writes, including
     warehouse rows stored more than once, whose copies the merge removes.
     """
     ex = dedupe_transactions(extract)
-    wh = warehouse.groupBy(*schema.TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = Window.partitionBy(ID)
+    latest_first = [F.col("updated_at").desc_nulls_last(), *(F.col(c).desc_nulls_last() for c in schema.TABLE_COLUMNS if c not in (ID, "updated_at"))]
+    wh = (
+        warehouse.groupBy(*schema.TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_version", F.row_number().over(versions.orderBy(*latest_first)))
+        .withColumn("_versions", F.count(F.lit(1)).over(versions))
+        .withColumn("_held", F.collect_set(F.struct("year", "month")).over(versions))
+    )
     ex_id = ex.where(F.col(ID).isNotNull()).select(F.struct(*schema.SOURCE_COLUMNS).alias("e"), F.col(ID).alias("_id"))
-    wh_id = wh.select(F.struct(*schema.TABLE_COLUMNS, "_copies").alias("w"), F.col(ID).alias("_id"))
-    both = ex_id.join(wh_id, "_id", "full_outer")
+    wh_id = wh.select(F.struct(*schema.TABLE_COLUMNS, "_copies", "_version", "_versions", "_held").alias("w"), F.col(ID).alias("_id"))
+    both = ex_id.join(wh_id, "_id", "full_outer").where(F.col("e").isNull() | F.col("w").isNull() | (F.col("w._version") == 1))
     extract_wins = F.col("e").isNotNull() & (F.col("w").isNull() | ~_newer(F.col("w.updated_at"), F.col("e.updated_at")))
     chosen = both.select(
         *[F.when(extract_wins, F.col(f"e.{c}")).otherwise(F.col(f"w.{c}")).alias(c) for c in schema.SOURCE_COLUMNS],
         F.when(extract_wins, F.year(F.col("e.transaction_date"))).otherwise(F.col("w.year")).cast("int").alias("year"),
         F.when(extract_wins, F.month(F.col("e.transaction_date"))).otherwise(F.col("w.month")).cast("int").alias("month"),
         (extract_wins | (F.col("w._copies") > 1)).alias("_moved"),
-        F.when(extract_wins & F.col("w").isNotNull(), F.struct(F.col("w.year").alias("year"), F.col("w.month").alias("month"))).alias("_left"),
+        F.when(F.col("e").isNotNull() & F.col("w").isNotNull() & (extract_wins | (F.col("w._versions") > 1)), F.col("w._held")).alias("_left"),
     )
     inserted = ex.where(F.col(ID).isNull()).select(
         *schema.SOURCE_COLUMNS,
         F.year("transaction_date").cast("int").alias("year"),
         F.month("transaction_date").cast("int").alias("month"),
         F.lit(True).alias("_moved"),
-        F.lit(None).cast("struct<year:int,month:int>").alias("_left"),
+        F.lit(None).cast("array<struct<year:int,month:int>>").alias("_left"),
     )
     return chosen.unionByName(inserted)
 
@@ -81,7 +89,7 @@ def upsert(extract: DataFrame, warehouse: DataFrame) -> DataFrame:
 def affected_partitions(merged: DataFrame) -> DataFrame:
     """Partitions a merge must rewrite: where written rows land and where replaced rows were filed."""
     landing = merged.where("_moved").select("year", "month")
-    leaving = merged.where(F.col("_left").isNotNull()).select("_left.year", "_left.month")
+    leaving = merged.select(F.explode("_left").alias("_left")).select("_left.year", "_left.month")
     return landing.unionByName(leaving).distinct()
 
 

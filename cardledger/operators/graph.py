@@ -6,7 +6,7 @@ Connected components are then found with the alternating large-star /
 small-star rounds of Kiveris et al. (2014), each a group-by and a join over
 the edge list, converging in a logarithmic number of rounds. Every round is
 checkpointed to the shared folder to cut the lineage. The smallest neighbour
-of each node is checkpointed as well before edges are joined to it: with plain
+of each node is stored as well before edges are joined to it: with plain
 shuffles under both sides, adaptive execution can split the edges of a node
 that has a large part of them.
 """
@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.session import shared_dir
+from cardledger.session import shared_dir, stored
 
 
 def _stars(df: DataFrame, key: Column) -> DataFrame:
     pairs = df.select(key.alias("_k"), F.col("card_number").alias("u")).where(
         F.col("_k").isNotNull() & F.col("u").isNotNull()
     ).distinct()
-    hubs = pairs.groupBy("_k").agg(F.min("u").alias("v")).checkpoint(eager=True)
+    hubs = stored(pairs.groupBy("_k").agg(F.min("u").alias("v")), "link-centres")
     return pairs.join(hubs, "_k").select("u", "v").where(F.col("u") != F.col("v"))
 
 
@@ -36,14 +36,14 @@ def card_links(df: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint(eager=True)
+    low = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
     out = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    low = oriented.groupBy("u").agg(F.min("v").alias("m")).checkpoint(eager=True)
+    low = stored(oriented.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
     leaves = oriented.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = low.select("u", F.col("m").alias("v"))
     return leaves.unionByName(centre).where(F.col("u") != F.col("v")).distinct()

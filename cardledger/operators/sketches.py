@@ -58,10 +58,12 @@ def heavy_merchants(df: DataFrame, share: float = 0.02) -> DataFrame:
 
 
 def sample_by_month(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each dated row kept independently with probability ``fraction``.
+    """Each dated row of Parquet files kept independently with probability ``fraction``.
 
-    A Bernoulli sample per task seeded from ``seed`` and the task's partition,
-    so the same input read the same way gives the same sample; every month's
-    kept count is binomial around ``fraction`` of its rows.
+    A row is drawn by a hash of ``seed``, its file's name and its place in the
+    file, so the sample doesn't depend on how Spark splits the files, and
+    repeated rows are drawn separately. Every month's kept count is binomial
+    around ``fraction`` of its rows.
     """
-    return df.where(F.col("transaction_date").isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where((F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40))) & F.col("transaction_date").isNotNull())

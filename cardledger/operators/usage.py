@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger import session
 from cardledger.functions.periods import month_label
 from cardledger.operators.ordering import with_position
 
@@ -61,11 +62,11 @@ def attach_card_usage(
 
     A left equi-join of the rows to their own aggregate. The key moves to the
     front and rows with a NULL key get NULL figures (NULL never joins).
-    Adaptive execution broadcasts the aggregate when its measured size is
-    small and otherwise sort-merge joins with skewed partitions split.
+    The figures are stored first: adaptive execution then broadcasts them when
+    small, and otherwise splits the rows of a card that holds many of them.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    figures = usage if usage is not None else card_usage(df, keys, money_scale)
+    figures = usage if usage is not None else session.stored(card_usage(df, keys, money_scale), "card-usage")
     joined = df.join(figures, on=keys, how="left")
     rest = [c for c in df.columns if c not in keys]
     return joined.select(*keys, *rest, "total_spent", "transaction_count", "avg_transaction_amount")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger import schema
+from cardledger import schema, session
 from cardledger.functions.periods import Period, month_label
 from cardledger.operators.filters import (
     filter_completed,
@@ -54,7 +54,7 @@ def report_all_every_month(df: DataFrame, money_scale: int | None = None) -> Dat
         {"year": F.year("transaction_date").cast("int"), "month": F.month("transaction_date").cast("int")}
     )
     keys = ["year", "month", "card_number"]
-    figures = card_usage(rows, keys, money_scale).where(F.col("card_number").isNotNull())
+    figures = session.stored(card_usage(rows, keys, money_scale).where(F.col("card_number").isNotNull()), "card-usage")
     joined = rows.join(figures, on=keys, how="left")
     return joined.select(*schema.REPORT_COLUMNS)
 
@@ -108,5 +108,5 @@ def reports_for_periods(df: DataFrame, periods: DataFrame, completed: bool, mone
         {"year": F.year("transaction_date").cast("int"), "month": F.month("transaction_date").cast("int")}
     ).join(periods.select("year", "month").distinct(), ["year", "month"], "left_semi")
     keys = ["year", "month", "card_number"]
-    figures = card_usage(rows, keys, money_scale).where(F.col("card_number").isNotNull())
+    figures = session.stored(card_usage(rows, keys, money_scale).where(F.col("card_number").isNotNull()), "card-usage")
     return rows.join(figures, on=keys, how="left").select(*schema.REPORT_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions;
@@ -73,6 +73,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cardledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written as Parquet under the shared folder and read again.
+
+    Joining rows to their own aggregate puts the aggregate between the join and
+    its shuffle, and Spark then can't split a skewed key. Joined to a stored
+    aggregate, both sides are plain shuffles and a hot key is split.
+    """
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog identifier that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
