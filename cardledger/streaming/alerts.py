@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger import schema
 from cardledger.sources.paths import path_exists
-from cardledger.streaming.common import arrivals, run_until_caught_up
+from cardledger.streaming.common import FILES_PER_BATCH, arrivals, run_until_caught_up
 
 QUEUE_COLUMNS = ["transaction_id", "card_number", "transaction_date", "transaction_amount"]
 
@@ -50,8 +51,10 @@ class QueueNewAlerts:
         staged.unpersist()
 
 
-def start_alert_queue(spark: SparkSession, source_folder: str, queue_path: str, checkpoint: str) -> StreamingQuery:
-    stream = arrivals(spark, source_folder, schema.source_schema())
+def start_alert_queue(
+    spark: SparkSession, source_folder: str, queue_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
+    stream = arrivals(spark, source_folder, schema.source_schema(), files_per_batch)
     return (
         stream.writeStream.foreachBatch(QueueNewAlerts(queue_path))
         .option("checkpointLocation", checkpoint)
@@ -60,9 +63,15 @@ def start_alert_queue(spark: SparkSession, source_folder: str, queue_path: str,
     )
 
 
-def alerts_available(spark: SparkSession, source_folder: str, queue_path: str, checkpoint: str) -> None:
-    run_until_caught_up(start_alert_queue(spark, source_folder, queue_path, checkpoint))
+def alerts_available(
+    spark: SparkSession, source_folder: str, queue_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
+    run_until_caught_up(start_alert_queue(spark, source_folder, queue_path, checkpoint, files_per_batch=files_per_batch))
 
 
 def read_queue(spark: SparkSession, queue_path: str) -> DataFrame:
-    return spark.read.parquet(queue_path).select(*QUEUE_COLUMNS)
+    """The queued transactions; none when no alert was ever due."""
+    columns = T.StructType([schema.source_schema()[c] for c in QUEUE_COLUMNS])
+    if not path_exists(spark, queue_path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(queue_path)

@@ -22,9 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cardledger import schema
 from cardledger.operators.filters import derive_year_month
 from cardledger.plans.ingest import typed_rows
+from cardledger.sources import tables
 from cardledger.sources.files import write_partitioned
 from cardledger.sources.paths import path_exists
-from cardledger.streaming.common import arrivals, matching_keys, run_until_caught_up
+from cardledger.streaming.common import FILES_PER_BATCH, arrivals, run_until_caught_up
 
 HASH_COLUMNS = ("_row_h1", "_row_h2")
 
@@ -57,7 +58,7 @@ class AppendNewRows:
             stored = spark.read.schema(
                 "year int, month int, " + ", ".join(f"{h} bigint" for h in HASH_COLUMNS)
             ).parquet(self.table_path)
-            stored = matching_keys(stored, rows.select("year", "month"), ["year", "month"])
+            stored = tables.rows_in_partitions(stored, rows.select("year", "month"))
             keys = ["year", "month", *HASH_COLUMNS]
             cond = None
             for k in keys:
@@ -76,15 +77,18 @@ def read_table_rows(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_ingest(
-    spark: SparkSession, source_folder: str, table_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source_folder: str, table_path: str, checkpoint: str, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the load of files arriving in ``source_folder`` into ``table_path``."""
-    stream = arrivals(spark, source_folder, schema.source_schema())
+    stream = arrivals(spark, source_folder, schema.source_schema(), files_per_batch)
     writer = stream.writeStream.foreachBatch(AppendNewRows(table_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def ingest_available(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str) -> None:
+def ingest_available(
+    spark: SparkSession, source_folder: str, table_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Load every file that has arrived so far, then stop; the checkpoint remembers where."""
-    run_until_caught_up(start_ingest(spark, source_folder, table_path, checkpoint))
+    run_until_caught_up(start_ingest(spark, source_folder, table_path, checkpoint, files_per_batch=files_per_batch))

@@ -1,10 +1,10 @@
 """Arrival-lag monitor for the change feed.
 
 Per arrival day: distinct changes and those that arrived more than an hour
-after they were made. Re-deliveries are identical rows, so they share the
-arrival time; de-duplication on (change_seq, received_at) under a watermark
-keeps only a day or so of keys in state. Daily windows are aggregated with
-the same watermark and each batch's updated days are merged into the result.
+after they were made. The stream only logs when each change arrived, through
+Spark's file sink, which writes every batch exactly once. Readers take the
+first arrival of each change from the log, so a re-delivery counts once
+however late it comes, and no change is too late to count.
 """
 
 from __future__ import annotations
@@ -14,49 +14,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.streaming.changes import CHANGE_SCHEMA
-from cardledger.streaming.common import arrivals, merge_by_key, run_until_caught_up
+from cardledger.streaming.common import FILES_PER_BATCH, arrivals, run_until_caught_up
 
+LOG_COLUMNS = ["change_seq", "received_at", "updated_at"]
 
-def daily_lag(stream: DataFrame, delay: str = "1 day", late_after: str = "1 hour") -> DataFrame:
-    """Distinct changes and late changes per arrival day.
 
-    Watermarks need instants, so the wall-clock arrival time is read as a
-    UTC instant (the session runs in UTC), which keeps daily windows on
-    calendar days.
-    """
-    arrived = stream.withColumn("_arrived", F.col("received_at").cast("timestamp_ltz"))
-    unique = arrived.withWatermark("_arrived", delay).dropDuplicates(["change_seq", "_arrived"])
+def daily_lag(arrived: DataFrame, late_after: str = "1 hour") -> DataFrame:
+    """Distinct changes and late changes per day of first arrival."""
+    first = arrived.groupBy("change_seq").agg(
+        F.min("received_at").alias("received_at"), F.min_by("updated_at", "received_at").alias("updated_at")
+    )
     late = F.col("received_at") > F.col("updated_at") + F.expr(f"INTERVAL {late_after}")
-    return (
-        unique.groupBy(F.window("_arrived", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("changes"), F.count(F.when(late, 1)).alias("late_changes"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "changes", "late_changes")
+    return first.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count("change_seq").alias("changes"), F.count(F.when(late, F.col("change_seq"))).alias("late_changes")
     )
 
 
-class MergeDays:
-    def __init__(self, result_path: str):
-        self.result_path = result_path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.sparkSession, batch, self.result_path, ["day"])
-
-
-def start_lag_monitor(spark: SparkSession, source_folder: str, result_path: str, checkpoint: str) -> StreamingQuery:
-    stream = arrivals(spark, source_folder, CHANGE_SCHEMA)
+def start_lag_monitor(
+    spark: SparkSession, source_folder: str, log_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
+    stream = arrivals(spark, source_folder, CHANGE_SCHEMA, files_per_batch)
     return (
-        daily_lag(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(MergeDays(result_path))
+        stream.select(*LOG_COLUMNS)
+        .writeStream.format("parquet")
+        .option("path", log_path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def lag_available(spark: SparkSession, source_folder: str, result_path: str, checkpoint: str) -> None:
-    run_until_caught_up(start_lag_monitor(spark, source_folder, result_path, checkpoint))
+def lag_available(
+    spark: SparkSession, source_folder: str, log_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
+    run_until_caught_up(start_lag_monitor(spark, source_folder, log_path, checkpoint, files_per_batch))
 
 
-def read_lag(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select("day", "changes", "late_changes")
+def read_lag(spark: SparkSession, log_path: str) -> DataFrame:
+    return daily_lag(spark.read.parquet(log_path))

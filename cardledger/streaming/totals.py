@@ -2,8 +2,10 @@
 
 A streaming aggregation keeps one state row per (month, card) with no
 watermark, so a row arriving months late still updates its month. Each
-micro-batch's updated groups are merged into the result folder, rewriting
-only the months they belong to.
+micro-batch appends its updated groups with the batch's number, and readers
+take the latest figures of each group. Nothing written is ever replaced, so a
+crash loses no figures, and a batch that runs twice only repeats its rows. The
+folder holds at most one narrow row per transaction read.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardledger import schema
 from cardledger.functions.periods import month_label
 from cardledger.operators.usage import money_total
-from cardledger.streaming.common import arrivals, merge_by_key, run_until_caught_up
+from cardledger.streaming.common import FILES_PER_BATCH, arrivals, run_until_caught_up
 
 KEYS = ["month", "card_number"]
 
@@ -36,31 +38,38 @@ def running_totals(stream: DataFrame, money_scale: int | None = 2) -> DataFrame:
     )
 
 
-class MergeTotals:
+class AppendTotals:
+    """``foreachBatch`` writer adding a batch's updated groups under its number."""
+
     def __init__(self, result_path: str):
         self.result_path = result_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.sparkSession, batch, self.result_path, KEYS, partition_by=["month"])
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.result_path)
 
 
-def start_totals(spark: SparkSession, source_folder: str, result_path: str, checkpoint: str) -> StreamingQuery:
-    stream = arrivals(spark, source_folder, schema.source_schema())
+def start_totals(
+    spark: SparkSession, source_folder: str, result_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
+    stream = arrivals(spark, source_folder, schema.source_schema(), files_per_batch)
     return (
         running_totals(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(MergeTotals(result_path))
+        .foreachBatch(AppendTotals(result_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def totals_available(spark: SparkSession, source_folder: str, result_path: str, checkpoint: str) -> None:
-    run_until_caught_up(start_totals(spark, source_folder, result_path, checkpoint))
+def totals_available(
+    spark: SparkSession, source_folder: str, result_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
+    run_until_caught_up(start_totals(spark, source_folder, result_path, checkpoint, files_per_batch=files_per_batch))
 
 
 def read_totals(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select(
-        "month", "card_number", "total_transactions", "total_spent", "avg_transaction_amount"
-    )
+    """The latest figures of every month and card."""
+    figures = ["total_transactions", "total_spent", "avg_transaction_amount"]
+    latest = spark.read.parquet(result_path).groupBy(*KEYS).agg(F.max_by(F.struct(*figures), "batch").alias("_latest"))
+    return latest.select(*KEYS, "_latest.*")

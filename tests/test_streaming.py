@@ -52,16 +52,17 @@ def test_row_hashes_tell_null_positions_apart(spark):
     assert hashed.count() == 2
 
 
-def test_running_totals_take_late_rows(spark, rows):
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_running_totals_take_late_rows(spark, rows, files_per_batch):
     base = session.new_run_dir(spark, "t_totals")
     folder = f"{base}/in"
     dec = rows.where(F.month("transaction_date") == 12)
     nov = rows.where(F.month("transaction_date") == 11)
     _arrive(dec, folder)
     _arrive(nov.limit(20), folder)
-    totals.totals_available(spark, folder, f"{base}/out", f"{base}/ckpt")
+    totals.totals_available(spark, folder, f"{base}/out", f"{base}/ckpt", files_per_batch)
     _arrive(nov.subtract(nov.limit(20)), folder)  # late November rows after December
-    totals.totals_available(spark, folder, f"{base}/out", f"{base}/ckpt")
+    totals.totals_available(spark, folder, f"{base}/out", f"{base}/ckpt", files_per_batch)
     want = month_card_totals(rows, money_scale=2)
     got = totals.read_totals(spark, f"{base}/out")
     assert _bag(got) == _bag(want)
@@ -115,13 +116,17 @@ def test_lag_monitor_counts_redeliveries_once(spark):
             (1, 1, "U", "Completed", None, None, t(2025, 1, 1, 10), t(2025, 1, 1, 10, 30)),
             (2, 2, "U", "Completed", None, None, t(2025, 1, 1, 8), t(2025, 1, 1, 12)),
             (3, 3, "U", "Completed", None, None, t(2025, 1, 1, 23), t(2025, 1, 2, 1)),
+            (1, 1, "U", "Completed", None, None, t(2025, 1, 1, 10), t(2025, 1, 9, 9)),  # delivered again, days later
+            (4, 4, "U", "Completed", None, None, t(2025, 1, 1, 9), t(2025, 1, 1, 13)),  # in a file of its own, last
         ],
         CHANGE_SCHEMA,
     )
     base = session.new_run_dir(spark, "t_lag")
     folder = f"{base}/in"
     _arrive(feed.where("change_seq < 3"), folder)
-    _arrive(feed, folder)  # re-delivers 1 and 2
+    _arrive(feed.where("change_seq < 4"), folder)  # delivers 1 and 2 again
+    lag.lag_available(spark, folder, f"{base}/out", f"{base}/ckpt", files_per_batch=1)
+    _arrive(feed.where("change_seq = 4"), folder)  # eight days behind the newest arrival seen
     lag.lag_available(spark, folder, f"{base}/out", f"{base}/ckpt")
     got = {r.day: (r.changes, r.late_changes) for r in lag.read_lag(spark, f"{base}/out").collect()}
-    assert got == {dt.date(2025, 1, 1): (2, 1), dt.date(2025, 1, 2): (1, 1)}
+    assert got == {dt.date(2025, 1, 1): (3, 2), dt.date(2025, 1, 2): (1, 1)}
