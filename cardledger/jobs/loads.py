@@ -170,7 +170,7 @@ def ingest_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = derive_year_month(text_records.first_per_id(good))
     write_partitioned(rows, f"{base}/transactions", "replace_period", rebalance=True)
     typed.unpersist()
-    return read_partitioned(spark, f"{base}/transactions").select(*schema.TABLE_COLUMNS)
+    return read_partitioned(spark, f"{base}/transactions", schema.table_schema()).select(*schema.TABLE_COLUMNS)
 
 
 def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     write_partitioned(marked.where(~F.col("quarantined")).drop("quarantined", "reasons"), f"{base}/clean", rebalance=True)
     marked.where("quarantined").drop("year", "month").write.mode("overwrite").parquet(f"{base}/quarantine")
     marked.unpersist()
-    clean = read_partitioned(spark, f"{base}/clean").select(
+    clean = read_partitioned(spark, f"{base}/clean", schema.table_schema()).select(
         *schema.SOURCE_COLUMNS, F.lit(False).alias("quarantined"), F.array().cast("array<string>").alias("reasons")
     )
     held = spark.read.parquet(f"{base}/quarantine").select(*schema.SOURCE_COLUMNS, "quarantined", "reasons")

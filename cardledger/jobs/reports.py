@@ -202,7 +202,7 @@ def report_append_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = session.new_run_dir(spark, "completed_transactions_append")
     for _ in range(2):
         write_if_rows(report, path, "completed_report", mode="append")
-    return read_partitioned(spark, path).select(*schema.REPORT_COLUMNS)
+    return read_partitioned(spark, path, report.schema).select(*schema.REPORT_COLUMNS)
 
 
 def monthly_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.periods import Period, in_period
+from cardledger.functions.periods import Period, in_period, in_range
 
 DATE = "transaction_date"
 STATUS = "transaction_status"
@@ -31,6 +31,22 @@ def filter_period(df: DataFrame, period: Period, ts: str = DATE) -> DataFrame:
     return df.where(cond)
 
 
+def filter_months(df: DataFrame, months: list[tuple[int | None, int | None]], ts: str = DATE) -> DataFrame:
+    """Rows dated in any of the (year, month) pairs; pairs with a NULL match nothing.
+
+    Each run of adjoining months is one date range, which Parquet can push down.
+    """
+    wanted = sorted({Period(y, m) for y, m in months if y is not None and m is not None}, key=lambda p: p.start)
+    cond = F.lit(False)
+    first = None
+    for period in wanted:
+        first = first or period
+        if period.next() not in wanted:
+            cond = cond | in_range(F.col(ts), first.start, period.end)
+            first = None
+    return df.where(cond)
+
+
 def filter_previous_month(df: DataFrame, as_of: dt.datetime, ts: str = DATE) -> DataFrame:
     """Rows from the first instant of the month before ``as_of`` up to, not including, its end."""
     return filter_period(df, Period.before(as_of), ts)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardledger import schema
 from cardledger.functions.periods import Period
-from cardledger.operators.filters import derive_year_month, filter_period, stamp_period
+from cardledger.operators.filters import derive_year_month, filter_months, filter_period, stamp_period
 from cardledger.sources import tables
 from cardledger.sources.files import WriteResult, write_partitioned
 
@@ -49,5 +49,5 @@ def ingest_month(source: DataFrame, table: str, as_of: dt.datetime, mode: str |
 
 def reload_months(source: DataFrame, months: DataFrame, path: str) -> None:
     """Rewrite the listed (year, month) partitions of a table folder from the source, in one write."""
-    rows = derive_year_month(typed_rows(source)).join(months.select("year", "month"), ["year", "month"], "left_semi")
+    rows = derive_year_month(filter_months(typed_rows(source), tables.partition_values(months)))
     write_partitioned(rows.select(*schema.TABLE_COLUMNS), path, "replace_period", rebalance=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.periods import Period, previous_month_bounds
 from cardledger.operators.analytics import report_month_counts
-from cardledger.operators.filters import filter_period
+from cardledger.operators.filters import filter_completed, filter_period
 from cardledger.operators.quality import enforce, validation_summary
 from cardledger.plans import reports
 from cardledger.plans.ingest import ingest_month
@@ -60,7 +60,9 @@ def month_end_run(
     """Run the month-end steps for the month before ``as_of``; returns one result per written output.
 
     With ``fail_rules``, the period's source rows are validated before the
-    load: violations of those rules stop the run, others are warnings.
+    load: violations of those rules stop the run, others are warnings. A run
+    whose load finds no rows writes no reports either, even if an earlier load
+    left rows of that month in the table.
     """
     period = Period.before(as_of)
     results: list[WriteResult] = []
@@ -70,13 +72,15 @@ def month_end_run(
         enforce(validation_summary(filter_period(source, period)), fail_rules)
     if "load" in steps:
         results.append(ingest_month(source, layout.name, as_of, "replace_period"))
+        if results[-1].status == "skipped":
+            return results + [WriteResult(step, 0, "skipped") for step in ("completed_report", "all_report") if step in steps]
     loaded = tables.scan_period(spark, layout.name, period) if ({"completed_report", "all_report"} & set(steps)) else None
     if "completed_report" in steps:
         report = reports.report_completed(loaded, period, money_scale)
-        results.append(write_if_rows(report, layout.completed_path, "completed_report"))
+        results.append(write_if_rows(report, layout.completed_path, "completed_report", made_from=filter_completed(loaded)))
     if "all_report" in steps:
         report = reports.report_all(loaded, period, money_scale)
-        results.append(write_if_rows(report, layout.all_path, "all_report"))
+        results.append(write_if_rows(report, layout.all_path, "all_report", made_from=loaded))
     return results
 
 

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from cardledger import schema, session
 from cardledger.functions.periods import Period, month_label
 from cardledger.operators.filters import (
+    derive_year_month,
     filter_completed,
+    filter_months,
     filter_period,
     normalize_status,
     stamp_period,
 )
 from cardledger.operators.ordering import with_position
 from cardledger.operators.usage import attach_card_usage, card_usage
+from cardledger.sources.tables import partition_values
 
 
 def _source_columns(df: DataFrame) -> DataFrame:
@@ -102,11 +105,8 @@ def reports_for_periods(df: DataFrame, periods: DataFrame, completed: bool, mone
     ``periods`` holds (year, month) pairs; rows are filed under their own
     transaction month and the figures are per (period, card).
     """
-    rows = _source_columns(df.where(F.col("transaction_date").isNotNull()))
-    rows = filter_completed(rows) if completed else normalize_status(rows)
-    rows = rows.withColumns(
-        {"year": F.year("transaction_date").cast("int"), "month": F.month("transaction_date").cast("int")}
-    ).join(periods.select("year", "month").distinct(), ["year", "month"], "left_semi")
+    rows = _source_columns(filter_months(df, partition_values(periods)))
+    rows = derive_year_month(filter_completed(rows) if completed else normalize_status(rows))
     keys = ["year", "month", "card_number"]
     figures = session.stored(card_usage(rows, keys, money_scale).where(F.col("card_number").isNotNull()), "card-usage")
     return rows.join(figures, on=keys, how="left").select(*schema.REPORT_COLUMNS)

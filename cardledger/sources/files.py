@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cardledger import schema
+from cardledger.sources.paths import path_exists
 
 MODES = ("append", "replace_period", "replace_table")
 DEFAULT_MODE = "replace_period"
@@ -70,24 +72,34 @@ def write_if_rows(
     output: str,
     mode: str | None = DEFAULT_MODE,
     rebalance: bool = False,
+    made_from: DataFrame | None = None,
 ) -> WriteResult:
     """Write unless ``df`` is empty; report the rows written or 'skipped'.
 
-    The frame is cached for the count and the write, and released afterwards.
+    Rows are counted while they are written. ``made_from`` names rows that are
+    empty exactly when ``df`` is, such as those a report adds figures to, and
+    spares computing the report only to learn that it is empty.
     """
-    cached = df.persist()
-    try:
-        rows = cached.count()
-        if rows == 0:
-            return WriteResult(output, 0, "skipped")
-        write_partitioned(cached, path, mode, rebalance=rebalance)
-        return WriteResult(output, rows, "written")
-    finally:
-        cached.unpersist()
+    if (df if made_from is None else made_from).isEmpty():
+        return WriteResult(output, 0, "skipped")
+    counted, written = counting(df)
+    write_partitioned(counted, path, mode, rebalance=rebalance)
+    return WriteResult(output, written.get["rows"], "written")
+
+
+def counting(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """The frame and an observation whose ``rows`` is their number once they have been written."""
+    written = Observation()
+    return df.observe(written, F.count(F.lit(1)).alias("rows")), written
 
 
 def read_partitioned(spark: SparkSession, path: str, table_schema=None) -> DataFrame:
-    """Read a year/month-partitioned Parquet folder; partition columns come last."""
+    """Read a year/month-partitioned Parquet folder; partition columns come last.
+
+    With ``table_schema``, a folder that nothing was written to has no rows.
+    """
+    if table_schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], table_schema)
     reader = spark.read.format("parquet")
     if table_schema is not None:
         reader = reader.schema(table_schema)
@@ -97,9 +109,9 @@ def read_partitioned(spark: SparkSession, path: str, table_schema=None) -> DataF
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header row, timestamps to the second, NULL as an empty field.
 
-    Fields holding the delimiter, quotes or line breaks are quoted; an empty
-    string is written as a quoted empty field so it stays distinct from NULL,
-    and blanks at either end of a value are kept.
+    Fields holding the delimiter, quotes or line breaks are quoted, and blanks
+    at either end of a value are kept. An empty string is written as a quoted
+    empty field; :func:`read_csv` reads it as NULL.
     """
     (
         df.write.mode("overwrite")

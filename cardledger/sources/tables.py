@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardledger import schema, session
 from cardledger.functions.periods import Period
 from cardledger.operators.filters import filter_period
-from cardledger.sources.files import WriteResult, resolve_mode
+from cardledger.sources.files import WriteResult, counting, resolve_mode
 
 
 def qualified(db: str, table: str) -> str:
@@ -119,16 +119,16 @@ def clear_partitions(spark: SparkSession, name: str, partitions: list[tuple[int
 
 
 def load_rows(df: DataFrame, name: str, mode: str | None, output: str = "table") -> WriteResult:
-    """Write rows unless there are none; an empty load leaves the table untouched."""
-    cached = df.persist()
-    try:
-        rows = cached.count()
-        if rows == 0:
-            return WriteResult(output, 0, "skipped")
-        insert_rows(cached, name, mode)
-        return WriteResult(output, rows, "written")
-    finally:
-        cached.unpersist()
+    """Write rows unless there are none; an empty load leaves the table untouched.
+
+    The rows are spread evenly over few tasks first, so that a load from many
+    input files does not write as many small ones.
+    """
+    if df.isEmpty():
+        return WriteResult(output, 0, "skipped")
+    counted, written = counting(df)
+    insert_rows(counted.hint("rebalance"), name, mode)
+    return WriteResult(output, written.get["rows"], "written")
 
 
 def import_snapshot(spark: SparkSession, snapshot: DataFrame, db: str, table: str, location: str) -> str:

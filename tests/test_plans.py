@@ -3,6 +3,7 @@
 from cardledger import session
 from cardledger.functions.periods import Period
 from cardledger.jobs import analytics, reports
+from cardledger.operators.filters import filter_months
 from cardledger.plans.reports import report_all
 from cardledger.sources import tables
 
@@ -35,4 +36,18 @@ def test_no_python_evaluation_in_batch_jobs(spark, sf001):
 
 def test_top_cards_limits_before_shuffle(spark, sf001):
     plan = _plan(analytics.top_cards_per_month(spark, sf001))
-    assert "WindowGroupLimit" in plan or "Window" in plan
+    assert "WindowGroupLimit" in plan
+
+
+def test_requested_months_are_pushed_as_ranges(spark, sf001):
+    src = spark.read.parquet(f"{sf001}/card_txn.parquet")
+    shown = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(shown)
+    spark.conf.set(shown, 1000)  # by default a plan shows only the start of its filters
+    try:
+        plan = _plan(filter_months(src, [(2024, 12), (2025, 1), (2024, 3), (None, None)]))
+    finally:
+        spark.conf.set(shown, before)
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "2024-03-01" in pushed and "2024-12-01" in pushed and "2025-02-01" in pushed
+    assert "2025-01-01" not in pushed  # December and January are one range

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger import schema, session
-from cardledger.operators import synth
+from tests import synth
 from cardledger.operators.changes import apply_change_feed
 from cardledger.operators.usage import month_card_totals
 from cardledger.streaming import alerts, changes, ingest, lag, totals

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from cardledger import schema
-from cardledger.operators import quality, synth
+from cardledger.operators import quality
+from tests import synth
 
 
 def test_same_rows_under_any_partitioning(spark):

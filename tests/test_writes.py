@@ -12,7 +12,7 @@ from cardledger.plans import month_end, reports
 from cardledger.plans.ingest import ingest_month
 from cardledger.sources import tables
 from cardledger.sources.files import read_partitioned, write_if_rows
-from cardledger.operators import synth
+from tests import synth
 
 DEC = dt.datetime(2025, 1, 15)
 NOV = dt.datetime(2024, 12, 15)
@@ -154,3 +154,25 @@ def test_reload_writes_exactly_the_listed_months(spark, source):
     reload_months(source, months, path)
     reload_months(source, months, path)
     assert _months(spark, path) == [(2024, 10, 300), (2024, 12, 300)]
+
+
+def test_run_without_source_rows_leaves_reports_of_an_older_load(spark, source):
+    layout = _layout(spark)
+    month_end.month_end_run(spark, source, layout, DEC, money_scale=2)
+    before = month_end.rows_present(spark, layout, Period(2024, 12))
+    results = month_end.month_end_run(spark, source.limit(0), layout, DEC, money_scale=2)
+    assert {r.status for r in results} == {"skipped"} and len(results) == 3
+    assert month_end.rows_present(spark, layout, Period(2024, 12)) == before
+
+
+def test_load_from_many_splits_writes_few_files(spark, source):
+    layout = _layout(spark)
+    tables.provision_table(spark, layout.db, layout.table, layout.root)
+    result = ingest_month(source.repartition(50), layout.name, DEC)
+    assert result.rows_written == 300
+    assert len(spark.table(layout.name).inputFiles()) <= 2
+
+
+def test_folder_never_written_reads_as_no_rows(spark):
+    path = session.new_run_dir(spark, "nothing")
+    assert read_partitioned(spark, path, schema.table_schema()).isEmpty()
