@@ -196,6 +196,16 @@ HEAVY_MERCHANTS_BY_MONTH_SQL = (
     "SELECT c.month, c.merchant_id, c.rows_estimate FROM c JOIN n USING (month) WHERE c.rows_estimate >= 0.02 * n.n"
 )
 
+# Reference SQL: each card's transactions and spending in the 24 hours before each transaction.
+CARD_VELOCITY_SQL = (
+    f"WITH c AS (SELECT * FROM {_CURRENT} WHERE transaction_id IS NOT NULL AND card_number IS NOT NULL AND transaction_date IS NOT NULL), "
+    f"b AS (SELECT c.transaction_id, COUNT(*) AS n, {total('e.transaction_amount')} AS amount FROM c JOIN c e "
+    "ON c.card_number = e.card_number AND e.transaction_date >= c.transaction_date - INTERVAL 24 HOUR "
+    "AND e.transaction_date < c.transaction_date GROUP BY 1) "
+    "SELECT c.transaction_id, c.card_number, c.transaction_date, coalesce(b.n, 0) AS transactions_before, "
+    "coalesce(b.amount, 0) AS amount_before, c.fraud_flag FROM c LEFT JOIN b USING (transaction_id)"
+)
+
 
 def _txn(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_txn")
@@ -335,3 +345,8 @@ def heavy_merchants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of dated transactions."""
     return sketches.sample_by_month(_txn(spark, data_dir), 0.01, seed=42)
+
+
+def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with its card's activity in the 24 hours before it, as a fraud signal."""
+    return analytics.card_velocity(_txn(spark, data_dir), MONEY_SCALE)

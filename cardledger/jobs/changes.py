@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cardledger import schema, session
 from cardledger.jobs import MONEY_SCALE, read_table
-from cardledger.jobs.sqltext import SOURCE_LIST, TABLE_LIST
+from cardledger.jobs.sqltext import REPORT_REST, SOURCE_LIST, TABLE_LIST, average, qualified_list, total
 from cardledger.operators import changes
-from cardledger.plans import reports
+from cardledger.operators.analytics import report_month_counts
+from cardledger.operators.filters import filter_months
+from cardledger.plans import month_end
 from cardledger.sources import tables
-from cardledger.sources.files import write_partitioned
+from cardledger.sources.files import read_partitioned
 
 _TIE_ORDER = ", ".join(
     ["updated_at DESC NULLS LAST", "transaction_status DESC NULLS LAST"]
@@ -27,8 +29,8 @@ DEDUPE_TRANSACTIONS_SQL = (
 
 _START = f"(SELECT * FROM ({DEDUPE_TRANSACTIONS_SQL}) WHERE transaction_id IS NOT NULL)"
 
-_FOLD = (
-    "WITH s AS " + _START + ", "
+# Follows a common table expression s, the rows that the changes apply to; n holds them afterwards.
+FOLD_SQL = (
     "c AS (SELECT DISTINCT ON (change_seq) * FROM card_txn_changes), "
     "f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, updated_at ORDER BY change_seq) AS k FROM c) WHERE k = 1), "
     "a AS (SELECT f.* FROM f JOIN s ON f.transaction_id = s.transaction_id "
@@ -43,6 +45,7 @@ _FOLD = (
     "coalesce(g.upd, s.updated_at) AS updated_at), coalesce(g.removed, false) AS removed "
     "FROM s LEFT JOIN g ON s.transaction_id = g.transaction_id) "
 )
+_FOLD = "WITH s AS " + _START + ", " + FOLD_SQL
 
 # Reference SQL: the current rows after the change feed.
 APPLY_CHANGE_FEED_SQL = _FOLD + f"SELECT {SOURCE_LIST} FROM n WHERE NOT removed"
@@ -57,6 +60,23 @@ RESTATE_MONTHS_AFTER_CHANGES_SQL = (
     "GROUP BY 1, 2"
 )
 
+_REPORTED = (
+    f"SELECT {SOURCE_LIST}, CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month "
+    f"FROM ({APPLY_CHANGE_FEED_SQL})"
+)
+
+# Reference SQL: both reports of the months that the change feed alters.
+RESTATE_REPORTS_WRITTEN_SQL = (
+    f"WITH p AS ({RESTATE_MONTHS_AFTER_CHANGES_SQL}), t AS (SELECT q.* FROM ({_REPORTED}) q JOIN p ON q.year = p.year AND q.month = p.month), "
+    "r AS (SELECT 'all_report' AS report, * FROM t UNION ALL "
+    "SELECT 'completed_report' AS report, * FROM t WHERE transaction_status = 'Completed'), "
+    f"u AS (SELECT report, year, month, card_number, {total()} AS total_spent, COUNT(*) AS transaction_count, "
+    f"{average()} AS avg_transaction_amount FROM r GROUP BY ALL) "
+    f"SELECT r.report, r.card_number, {qualified_list('r', REPORT_REST.split(', '))}, u.total_spent, u.transaction_count, "
+    "u.avg_transaction_amount, r.year, r.month FROM (SELECT * REPLACE (upper(transaction_status) AS transaction_status) FROM r) r "
+    "LEFT JOIN u ON r.report = u.report AND r.year = u.year AND r.month = u.month AND r.card_number = u.card_number"
+)
+
 # Reference SQL: the warehouse after merging the extract.
 UPSERT_EXTRACT_INTO_WAREHOUSE_SQL = (
     f"WITH e AS ({DEDUPE_TRANSACTIONS_SQL}), w AS (SELECT DISTINCT {TABLE_LIST} FROM txn_warehouse), "
@@ -90,7 +110,7 @@ def merge_into_table(spark: SparkSession, name: str, extract: DataFrame) -> int:
     copies); with the partitions the extract rows land in, these are the
     only ones whose full rows are read, merged and rewritten.
     """
-    table = spark.table(name)
+    table = tables.current_rows(spark, name)
     keys = table.select("transaction_id", "year", "month")
     # Raw extract rows give a superset of the partitions its current versions touch.
     ids = extract.select("transaction_id", "transaction_date")
@@ -101,9 +121,9 @@ def merge_into_table(spark: SparkSession, name: str, extract: DataFrame) -> int:
     candidates = candidates.persist()
     try:
         in_scope = tables.rows_in_partitions(table, candidates)
-        merged = tables.stage(changes.upsert(extract, in_scope))
+        merged = session.stored(changes.upsert(extract, in_scope), "merged")
         affected = changes.affected_partitions(merged)
-        return tables.rewrite_partitions(spark, name, merged.drop("_moved", "_left"), affected, staged=True)
+        return tables.rewrite_partitions(spark, name, merged.drop("_moved", "_left"), affected)
     finally:
         candidates.unpersist()
 
@@ -136,20 +156,39 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.apply_change_feed(_start(spark, data_dir), feed, changes.current_versions(source))
 
 
+def _restate(spark: SparkSession, data_dir: str, layout: month_end.Layout) -> DataFrame:
+    """Rewrite both reports of the months that the change feed alters; returns these months with their counts."""
+    start = _start(spark, data_dir)
+    feed = read_table(spark, data_dir, "card_txn_changes")
+    versions = changes.current_versions(read_table(spark, data_dir, "card_txn"))
+    # One row per month.
+    months = session.stored(changes.changed_months(start, feed, versions), "changed-months")
+    listed = [m for m in tables.partition_values(months) if None not in m]
+    current = changes.apply_change_feed(start, feed, versions)
+    month_end.rewrite_reports(session.stored(filter_months(current, listed), "restated-rows"), layout, listed, MONEY_SCALE)
+    return months
+
+
 def restate_months_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months whose report contents change once the change feed is applied; their reports are rewritten.
 
     Both reports of every listed month are written again from the current
     rows, replacing only those months.
     """
-    start = _start(spark, data_dir)
-    feed = read_table(spark, data_dir, "card_txn_changes")
-    versions = changes.current_versions(read_table(spark, data_dir, "card_txn"))
-    months = changes.changed_months(start, feed, versions).persist()
-    current = changes.apply_change_feed(start, feed, versions)
-    base = session.new_run_dir(spark, "restated_reports")
-    periods = months.where(F.col("year").isNotNull())
-    for completed, folder in ((True, "completed_transactions"), (False, "all_transactions")):
-        rows = reports.reports_for_periods(current, periods, completed, MONEY_SCALE)
-        write_partitioned(rows, f"{base}/{folder}", "replace_period", rebalance=True)
-    return months
+    return _restate(spark, data_dir, month_end.Layout("", "", session.new_run_dir(spark, "restated_reports")))
+
+
+def restate_reports_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report every month, apply the change feed, restate the months it alters in place; their rows afterwards.
+
+    ``report`` names the report that a row belongs to.
+    """
+    layout = month_end.Layout("", "", session.new_run_dir(spark, "restated_reports"))
+    before = session.stored(_start(spark, data_dir), "reported-rows")
+    month_end.rewrite_reports(before, layout, tables.partition_values(report_month_counts(before)), MONEY_SCALE)
+    months = tables.partition_filter(_restate(spark, data_dir, layout))
+    held = [
+        read_partitioned(spark, path, schema.report_schema()).where(months).select(F.lit(report).alias("report"), *schema.REPORT_COLUMNS)
+        for report, path in (("all_report", layout.all_path), ("completed_report", layout.completed_path))
+    ]
+    return held[0].unionByName(held[1])

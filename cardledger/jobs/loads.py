@@ -163,13 +163,12 @@ def ingest_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder; good rows replace the periods they fall in, so a rerun replaces
     the same periods. Returns the written rows read back.
     """
-    typed = text_records.typed_ingest(read_table(spark, data_dir, "card_txn_csv")).persist()
+    typed = text_records.typed_ingest(read_table(spark, data_dir, "card_txn_csv"))
     base = session.new_run_dir(spark, "csv_ingest")
     good, bad = text_records.split_records(typed)
     bad.write.mode("overwrite").parquet(f"{base}/quarantine")
     rows = derive_year_month(text_records.first_per_id(good))
     write_partitioned(rows, f"{base}/transactions", "replace_period", rebalance=True)
-    typed.unpersist()
     return read_partitioned(spark, f"{base}/transactions", schema.table_schema()).select(*schema.TABLE_COLUMNS)
 
 
@@ -252,8 +251,7 @@ def backfill_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both reports for every requested run in its mode; rows and status per run."""
     runs = read_table(spark, data_dir, "report_runs")
     source = read_table(spark, data_dir, "card_txn")
-    month_end.backfill_reports(spark, runs, source, _layout(spark, "backfill"), MONEY_SCALE)
-    return month_end.run_counts(runs, source)
+    return month_end.backfill_reports(spark, runs, source, _layout(spark, "backfill"), MONEY_SCALE)
 
 
 def skip_empty_writes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardledger import schema, session
 from cardledger.jobs import read_table
 from cardledger.operators import quality
+from cardledger.operators.filters import derive_year_month
 from cardledger.sources.files import read_partitioned, write_partitioned
 
 
@@ -102,21 +102,13 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the extract into clean rows and a quarantine with reasons; both written, read back together.
 
-    Clean rows go to the table folder partitioned by year and month; rows
-    breaking a rule go to a separate quarantine folder with their reasons.
+    One write files the rows under ``quarantined=false`` or ``quarantined=true``, each
+    partitioned by year and month.
     """
-    marked = quality.quarantine(read_table(spark, data_dir, "card_txn")).withColumns(
-        {"year": F.year("transaction_date").cast("int"), "month": F.month("transaction_date").cast("int")}
-    ).persist()
+    marked = derive_year_month(quality.quarantine(read_table(spark, data_dir, "card_txn")))
     base = session.new_run_dir(spark, "quarantine")
-    write_partitioned(marked.where(~F.col("quarantined")).drop("quarantined", "reasons"), f"{base}/clean", rebalance=True)
-    marked.where("quarantined").drop("year", "month").write.mode("overwrite").parquet(f"{base}/quarantine")
-    marked.unpersist()
-    clean = read_partitioned(spark, f"{base}/clean", schema.table_schema()).select(
-        *schema.SOURCE_COLUMNS, F.lit(False).alias("quarantined"), F.array().cast("array<string>").alias("reasons")
-    )
-    held = spark.read.parquet(f"{base}/quarantine").select(*schema.SOURCE_COLUMNS, "quarantined", "reasons")
-    return clean.unionByName(held)
+    write_partitioned(marked, base, partition_by=("quarantined", *schema.PARTITION_COLUMNS), rebalance=True)
+    return read_partitioned(spark, base, marked.schema).select(*schema.SOURCE_COLUMNS, "quarantined", "reasons")
 
 
 def assign_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -304,9 +304,7 @@ WAREHOUSE_MONTH_REPORT_SQL = (
 def report_completed_every_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the completed report of every month in one job and read it back."""
     df = read_table(spark, data_dir, "card_txn")
-    periods = df.where(F.col("transaction_date").isNotNull()).select(
-        F.year("transaction_date").cast("int").alias("year"), F.month("transaction_date").cast("int").alias("month")
-    ).distinct()
+    periods = tables.partition_values(filters.derive_year_month(df.select("transaction_date").where(F.col("transaction_date").isNotNull())))
     report = reports.reports_for_periods(df, periods, completed=True, money_scale=MONEY_SCALE)
     path = session.new_run_dir(spark, "completed_transactions_backfill")
     write_partitioned(report, path, "replace_period", rebalance=True)

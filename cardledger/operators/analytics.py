@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from cardledger import session
 from cardledger.functions import categories
 from cardledger.functions.periods import month_index, month_label, month_start, ntz
+from cardledger.operators.changes import dedupe_transactions
 from cardledger.operators.usage import money_total
 
 
-
 def _dated(df: DataFrame) -> DataFrame:
     return df.where(F.col("transaction_date").isNotNull())
 
@@ -36,9 +36,11 @@ def late_rows_by_month(df: DataFrame) -> DataFrame:
     )
 
 
-def late_months(df: DataFrame, previous_run: dt.datetime, this_run: dt.datetime) -> DataFrame:
-    """Months before ``previous_run``'s month that received rows created between the two runs."""
-    cutoff = dt.datetime(previous_run.year, previous_run.month, 1)
+def late_months(
+    df: DataFrame, previous_run: dt.datetime, this_run: dt.datetime, before: dt.datetime | None = None
+) -> DataFrame:
+    """Months before ``before`` (default: ``previous_run``'s month) that received rows created between the two runs."""
+    cutoff = before or dt.datetime(previous_run.year, previous_run.month, 1)
     new = df.where((F.col("created_at") >= ntz(previous_run)) & (F.col("created_at") < ntz(this_run)) & (F.col("transaction_date") < ntz(cutoff)))
     return new.groupBy(F.year(F.col("transaction_date")).cast("int").alias("year"), F.month(F.col("transaction_date")).cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("new_rows")
@@ -323,3 +325,49 @@ def report_month_counts(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("all_rows"),
         F.count(F.when(F.col("transaction_status") == "Completed", 1)).alias("completed_rows"),
     )
+
+
+def card_velocity(df: DataFrame, money_scale: int = 2) -> DataFrame:
+    """Each current transaction with its card's number and amount of transactions in the 24 hours before it.
+
+    Earlier rows have the same card number and a time from 24 hours before up to,
+    not including, the row's own. Rows without id, card number or time are left out.
+
+    A card with a large part of all rows would fill one task of a window over
+    cards. Here a window covers one hour of one card. It holds the hour's rows and those of
+    the same hour a day earlier: the sums of the 24 whole hours before are joined
+    in, rows of this hour are added to them as they come, and rows of
+    the day before are taken off as they become older than 24 hours.
+    """
+    date = F.col("transaction_date")
+    current = dedupe_transactions(df).where(
+        F.col("transaction_id").isNotNull() & F.col("card_number").isNotNull() & date.isNotNull()
+    )
+    second = F.extract(F.lit("SECOND"), date)
+    rows = session.stored(
+        current.select(
+            "transaction_id", "card_number", "transaction_date", "fraud_flag",
+            (F.datediff(date, F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(date)).alias("hour"),
+            ((F.minute(date) * 60 + second) * 1_000_000).cast("long").alias("at"),
+            F.lit(1).alias("n"),
+            F.coalesce(F.col("transaction_amount").cast(f"decimal(18,{money_scale})"), F.lit(0)).cast(f"decimal(18,{money_scale})").alias("amount"),
+        ),
+        "velocity-rows",
+    )
+    day_before = Window.partitionBy("card_number").orderBy("hour").rangeBetween(-24, -1)
+    hours = rows.groupBy("card_number", "hour").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")).select(
+        "card_number", "hour", F.sum("n").over(day_before).alias("day_n"), F.sum("amount").over(day_before).alias("day_amount")
+    )
+    leaving = rows.select("card_number", (F.col("hour") + 24).alias("hour"), "at", (-F.col("n")).alias("n"), (-F.col("amount")).alias("amount"))
+    earlier = Window.partitionBy("card_number", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    moving = rows.unionByName(leaving, allowMissingColumns=True).withColumns(
+        {"moved_n": F.sum("n").over(earlier), "moved_amount": F.sum("amount").over(earlier)}
+    )
+    return moving.where(F.col("transaction_id").isNotNull()).join(hours, ["card_number", "hour"]).select(
+        "transaction_id",
+        "card_number",
+        "transaction_date",
+        (F.coalesce("day_n", F.lit(0)) + F.coalesce("moved_n", F.lit(0))).cast("long").alias("transactions_before"),
+        (F.coalesce("day_amount", F.lit(0)) + F.coalesce("moved_amount", F.lit(0))).cast("double").alias("amount_before"),
+        "fraud_flag",
+    )

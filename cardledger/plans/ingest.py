@@ -47,6 +47,15 @@ def ingest_month(source: DataFrame, table: str, as_of: dt.datetime, mode: str |
     return tables.load_rows(period_rows(source, Period.before(as_of)), table, mode)
 
 
+def ingest_months(source: DataFrame, table: str, months: list[tuple[int, int]]) -> WriteResult:
+    """Replace the listed months of the table with the source's rows, as delivered, in one write.
+
+    A month that the source has no rows of stays as it is.
+    """
+    rows = derive_year_month(filter_months(typed_rows(source), months))
+    return tables.load_rows(rows, table, "replace_period")
+
+
 def reload_months(source: DataFrame, months: DataFrame, path: str) -> None:
     """Rewrite the listed (year, month) partitions of a table folder from the source, in one write."""
     rows = derive_year_month(filter_months(typed_rows(source), tables.partition_values(months)))

@@ -9,20 +9,28 @@ outputs are skipped and reported, never written.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.periods import Period, previous_month_bounds
-from cardledger.operators.analytics import report_month_counts
-from cardledger.operators.filters import filter_completed, filter_period
+from cardledger.operators.analytics import late_months, report_month_counts
+from cardledger.operators.filters import filter_completed, filter_months, filter_period
 from cardledger.operators.quality import enforce, validation_summary
 from cardledger.plans import reports
-from cardledger.plans.ingest import ingest_month
+from cardledger.plans.ingest import ingest_month, ingest_months
 from cardledger.sources import tables
+from cardledger.sources.files import (
+    WriteResult,
+    clear_periods,
+    read_partitioned,
+    resolve_mode,
+    write_if_rows,
+    write_partitioned,
+)
 from cardledger.sources.paths import path_exists
-from cardledger.sources.files import WriteResult, read_partitioned, resolve_mode, write_if_rows, write_partitioned
 
 STEPS = ("provision", "load", "completed_report", "all_report")
 
@@ -84,6 +92,46 @@ def month_end_run(
     return results
 
 
+def rewrite_reports(rows: DataFrame, layout: Layout, months: list[tuple[int, int]], money_scale: int | None = None) -> None:
+    """Replace both reports of the listed months in their folders; other months stay as they are.
+
+    A month that has no rows left for a report loses the report's old rows.
+    """
+    spark = rows.sparkSession
+    counts = {(r["year"], r["month"]): r for r in report_month_counts(filter_months(rows, months)).collect()}
+    for completed, path, held in ((True, layout.completed_path, "completed_rows"), (False, layout.all_path, "all_rows")):
+        filled = [m for m in months if m in counts and counts[m][held] > 0]
+        if filled:
+            write_partitioned(reports.reports_for_periods(rows, filled, completed, money_scale), path, rebalance=True)
+        clear_periods(spark, path, [m for m in months if m not in filled])
+
+
+def run_with_late_months(
+    spark: SparkSession,
+    source: DataFrame,
+    layout: Layout,
+    previous_run: dt.datetime,
+    this_run: dt.datetime,
+    money_scale: int | None = None,
+) -> list[tuple[int, int]]:
+    """The month-end run that also loads late rows; returns the (year, month) pairs loaded.
+
+    The month before ``this_run`` and every earlier month with rows created
+    since ``previous_run`` are loaded again into the live table from all their
+    source rows, and both reports of these months are written again.
+    """
+    last = Period.before(this_run)
+    tables.provision_table(spark, layout.db, layout.table, layout.root)
+    listed = {(last.year, last.month), *tables.partition_values(late_months(source, previous_run, this_run, last.start))}
+    held = report_month_counts(filter_months(source, sorted(listed)))
+    months = sorted(tables.partition_values(held))
+    if months:
+        ingest_months(source, layout.name, months)
+        loaded = tables.rows_in_partitions(spark.table(layout.name), months)
+        rewrite_reports(loaded, layout, months, money_scale)
+    return months
+
+
 def rows_present(spark: SparkSession, layout: Layout, period: Period) -> list[tuple[str, int]]:
     """Rows each output holds for the period."""
     def folder(path: str) -> int:
@@ -133,8 +181,8 @@ def _segments(requests: list[tuple[int, int, int, str]]) -> list[tuple[str, list
 
 def backfill_reports(
     spark: SparkSession, runs: DataFrame, source: DataFrame, layout: Layout, money_scale: int | None = None
-) -> None:
-    """Write both reports for every requested run, in request order and each run's mode.
+) -> DataFrame:
+    """Write both reports for every requested run, in request order and each run's mode; the rows written per run.
 
     Consecutive runs of the same mode are written together: a stretch of
     replace_period runs is one dynamic overwrite of their periods, a stretch
@@ -143,27 +191,41 @@ def backfill_reports(
     The request list is the report_runs table, one small row per request.
     """
     requests = [
-        (r["run_id"], r["period_year"], r["period_month"], resolve_mode(r["mode"]))
-        for r in runs.select(
-            "run_id",
-            F.year(F.add_months(F.trunc(F.col("as_of").cast("date"), "MM"), -1)).cast("int").alias("period_year"),
-            F.month(F.add_months(F.trunc(F.col("as_of").cast("date"), "MM"), -1)).cast("int").alias("period_month"),
-            "mode",
-            "requested_at",
-        ).orderBy("requested_at", "run_id").collect()
+        (r["run_id"], r["b"]["period_year"], r["b"]["period_month"], resolve_mode(r["mode"]))
+        for r in runs.select("run_id", previous_month_bounds(F.col("as_of")).alias("b"), "mode", "requested_at")
+        .orderBy("requested_at", "run_id").collect()
     ]
+    results = []
     for mode, members in _segments(requests):
-        periods = spark.createDataFrame([(y, m) for _, y, m in members], "year int, month int")
-        copies = periods.groupBy("year", "month").agg(F.count(F.lit(1)).alias("_copies"))
-        for completed, path in ((True, layout.completed_path), (False, layout.all_path)):
-            rows = reports.reports_for_periods(source, periods, completed, money_scale)
-            if mode == "append":
-                rows = rows.join(F.broadcast(copies), ["year", "month"]).withColumn(
-                    "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
-                ).drop("_copies", "_copy")
-            cached = rows.persist()
-            try:
-                if not cached.isEmpty():
-                    write_partitioned(cached, path, mode, rebalance=True)
-            finally:
-                cached.unpersist()
+        runs_of = Counter((year, month) for _, year, month in members)
+        written = [
+            _write_periods(source, runs_of, completed, path, mode, money_scale)
+            for completed, path in ((True, layout.completed_path), (False, layout.all_path))
+        ]
+        for run_id, year, month in members:
+            completed_rows, all_rows = (rows[year, month] for rows in written)
+            results.append((run_id, year, month, all_rows, completed_rows, "written" if all_rows else "skipped"))
+    return spark.createDataFrame(
+        results, "run_id long, period_year int, period_month int, all_rows long, completed_rows long, status string"
+    )
+
+
+def _write_periods(
+    source: DataFrame, runs_of: Counter, completed: bool, path: str, mode: str, money_scale: int | None
+) -> dict[tuple[int, int], int]:
+    """Write one report for the given periods; the rows that each run of a period wrote."""
+    periods = sorted(runs_of)
+    chosen = filter_months(source, periods)
+    if (filter_completed(chosen) if completed else chosen).isEmpty():
+        return dict.fromkeys(periods, 0)
+    rows = reports.reports_for_periods(source, periods, completed, money_scale)
+    of_period = {(y, m): (F.col("year") == y) & (F.col("month") == m) for y, m in periods}
+    written = Observation()
+    rows = rows.observe(written, *[F.count_if(cond).alias(f"{y}-{m}") for (y, m), cond in of_period.items()])
+    if mode == "append":
+        copies = F.lit(1)
+        for period, cond in of_period.items():
+            copies = F.when(cond, runs_of[period]).otherwise(copies)
+        rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
+    write_partitioned(rows, path, mode, rebalance=True)
+    return {(y, m): written.get[f"{y}-{m}"] for y, m in periods}

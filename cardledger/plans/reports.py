@@ -24,7 +24,6 @@ from cardledger.operators.filters import (
 )
 from cardledger.operators.ordering import with_position
 from cardledger.operators.usage import attach_card_usage, card_usage
-from cardledger.sources.tables import partition_values
 
 
 def _source_columns(df: DataFrame) -> DataFrame:
@@ -99,13 +98,14 @@ def month_of(df: DataFrame) -> DataFrame:
     return df.withColumn("month_label", month_label(F.col("transaction_date")))
 
 
-def reports_for_periods(df: DataFrame, periods: DataFrame, completed: bool, money_scale: int | None = None) -> DataFrame:
-    """Either report for several periods at once; each period's rows equal the single-period report.
+def reports_for_periods(
+    df: DataFrame, periods: list[tuple[int, int]], completed: bool, money_scale: int | None = None
+) -> DataFrame:
+    """Either report for several (year, month) periods at once; each period's rows equal the single-period report.
 
-    ``periods`` holds (year, month) pairs; rows are filed under their own
-    transaction month and the figures are per (period, card).
+    Rows are filed under their own transaction month and the figures are per (period, card).
     """
-    rows = _source_columns(filter_months(df, partition_values(periods)))
+    rows = _source_columns(filter_months(df, periods))
     rows = derive_year_month(filter_completed(rows) if completed else normalize_status(rows))
     keys = ["year", "month", "card_number"]
     figures = session.stored(card_usage(rows, keys, money_scale).where(F.col("card_number").isNotNull()), "card-usage")

@@ -82,6 +82,13 @@ def table_schema() -> T.StructType:
     return T.StructType(fields)
 
 
+def report_schema() -> T.StructType:
+    """Schema of the report rows."""
+    types = {f.name: f.dataType for f in table_schema()}
+    types |= {"total_spent": T.DoubleType(), "transaction_count": T.LongType(), "avg_transaction_amount": T.DoubleType()}
+    return T.StructType([T.StructField(c, types[c], True) for c in REPORT_COLUMNS])
+
+
 def text_schema(extra: tuple[str, ...] = ()) -> T.StructType:
     """All 22 columns as text, as a CSV export carries them."""
     names = extra + SOURCE_COLUMNS

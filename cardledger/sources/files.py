@@ -66,6 +66,15 @@ def write_partitioned(
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
 
 
+def clear_periods(spark: SparkSession, path: str, periods: list[tuple[int, int]]) -> None:
+    """Leave the given (year, month) folders under ``path`` without rows; others are not touched."""
+    for year, month in periods:
+        folder = f"{path}/year={year}/month={month}"
+        if path_exists(spark, folder):
+            held = spark.read.parquet(folder).schema
+            spark.createDataFrame([], held).write.mode("overwrite").parquet(folder)
+
+
 def write_if_rows(
     df: DataFrame,
     path: str,

@@ -14,10 +14,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger import schema, session
+from cardledger import schema
 from cardledger.functions.periods import Period
 from cardledger.operators.filters import filter_period
-from cardledger.sources.files import WriteResult, counting, resolve_mode
+from cardledger.sources.files import WriteResult, counting, resolve_mode, write_partitioned
+
+# Table property naming the folder of a rewrite whose partitions are being switched.
+UNFINISHED = "cardledger.unfinished_rewrite"
+# What Spark calls the folder of a NULL partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def qualified(db: str, table: str) -> str:
@@ -87,6 +92,7 @@ def insert_rows(df: DataFrame, name: str, mode: str | None = None) -> None:
     """
     mode = resolve_mode(mode)
     spark = df.sparkSession
+    finish_rewrite(spark, name)
     rows = df.select(*schema.TABLE_COLUMNS)
     if mode == "append":
         rows.write.insertInto(name, overwrite=False)
@@ -95,39 +101,16 @@ def insert_rows(df: DataFrame, name: str, mode: str | None = None) -> None:
         rows.write.insertInto(name, overwrite=True)
 
 
-def clear_partitions(spark: SparkSession, name: str, partitions: list[tuple[int | None, int | None]]) -> None:
-    """Empty the given (year, month) partitions, for merges that move every row out of one.
-
-    A partition with both values is overwritten with no rows, which removes
-    its files. One with a NULL value cannot be named in an overwrite, so it is
-    dropped from the catalog and its files are left in place: reads go
-    through the catalog and no longer see them, and the next overwrite of
-    that partition (the only way merges write) replaces the folder.
-    """
-    casts = ", ".join(f"CAST(NULL AS {schema.TYPES[c].simpleString()}) AS {c}" for c in schema.SOURCE_COLUMNS)
-    with _overwrite_mode(spark, "static"):
-        for year, month in partitions:
-            if year is not None and month is not None:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {name} PARTITION (year={int(year)}, month={int(month)}) "
-                    f"SELECT {casts} FROM range(0)"
-                )
-            else:
-                y = "NULL" if year is None else int(year)
-                m = "NULL" if month is None else int(month)
-                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (year={y}, month={m})")
-
-
 def load_rows(df: DataFrame, name: str, mode: str | None, output: str = "table") -> WriteResult:
     """Write rows unless there are none; an empty load leaves the table untouched.
 
-    The rows are spread evenly over few tasks first, so that a load from many
-    input files does not write as many small ones.
+    The rows are gathered by month in few tasks first (large months in several),
+    so that a load from many input files does not write as many small ones.
     """
     if df.isEmpty():
         return WriteResult(output, 0, "skipped")
     counted, written = counting(df)
-    insert_rows(counted.hint("rebalance"), name, mode)
+    insert_rows(counted.hint("rebalance", "year", "month"), name, mode)
     return WriteResult(output, written.get["rows"], "written")
 
 
@@ -138,7 +121,6 @@ def import_snapshot(spark: SparkSession, snapshot: DataFrame, db: str, table: st
     return name
 
 
-
 def partition_values(partitions: DataFrame) -> list[tuple[int | None, int | None]]:
     """The distinct (year, month) pairs of a frame, collected: one row per month."""
     return [(r["year"], r["month"]) for r in partitions.select("year", "month").distinct().collect()]
@@ -163,39 +145,50 @@ def rows_in_partitions(table: DataFrame, partitions: DataFrame | list[tuple[int
     return table.where(partition_filter(partitions))
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Materialise rows as Parquet in the shared folder, grouped by (year, month) for writing.
-
-    Cuts the lineage back to files about to be replaced. The staged files are
-    columnar, so later steps that need only the partition columns read only
-    those, and the rebalance leaves one writer task per partition (skewed
-    ones split) rather than every task writing into every partition.
-    """
-    spark = rows.sparkSession
-    path = session.new_run_dir(spark, "staging")
-    rows.hint("rebalance", "year", "month").write.format("parquet").save(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def rewrite_partitions(
-    spark: SparkSession, name: str, rows: DataFrame, affected: DataFrame, staged: bool = False
+    spark: SparkSession, name: str, rows: DataFrame, affected: DataFrame | list[tuple[int | None, int | None]]
 ) -> int:
-    """Replace exactly the ``affected`` (year, month) partitions of the table with ``rows``.
+    """Replace exactly the ``affected`` (year, month) partitions of the table with ``rows``; returns their number.
+
+    ``rows`` may be computed from :func:`current_rows` of the same table: they are
+    written to a new folder inside the table's own, and the partitions are
+    pointed to it only when all of it is complete. A stop before that leaves the table as
+    it was. The switch itself is noted in the table's properties, and whoever
+    works on the table next completes it, so a stop midway loses no row. An affected
+    partition without rows points to a folder without files.
 
-    ``rows`` may be computed from the table itself; unless it is already
-    ``staged``, it is staged first. Affected partitions that end up without
-    rows are emptied. Returns the number of rows written.
+    Replaced files stay in place, since readers may still use them; removing them is
+    left to the deployment's clean-up. Read such a table through the catalog only.
     """
-    listed = set(partition_values(affected))
-    keyed = rows_in_partitions(rows.select(*schema.TABLE_COLUMNS), sorted(listed, key=repr))
-    if not staged:
-        keyed = stage(keyed)
-    # One row per written partition: which partitions get rows, and how many, in one small job.
-    counts = {(r["year"], r["month"]): r["count"] for r in keyed.groupBy("year", "month").count().collect()}
-    to_clear = sorted(listed - set(counts), key=repr)
-    written = sum(counts.values())
-    if written:
-        insert_rows(keyed, name, "replace_period")
-    if to_clear:
-        clear_partitions(spark, name, to_clear)
-    return written
+    listed = sorted(set(affected if isinstance(affected, list) else partition_values(affected)), key=repr)
+    if not listed:
+        return 0
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    folder = f"{location}/_rewrites/{uuid.uuid4().hex}"
+    counted, written = counting(rows_in_partitions(rows.select(*schema.TABLE_COLUMNS), listed))
+    write_partitioned(counted, f"{folder}/rows", "append", rebalance=True)
+    spark.createDataFrame(listed, "year int, month int").coalesce(1).write.parquet(f"{folder}/partitions")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{UNFINISHED}' = '{folder}')")
+    finish_rewrite(spark, name)
+    return written.get.get("rows", 0)
+
+
+def finish_rewrite(spark: SparkSession, name: str) -> None:
+    """Point the partitions of a completely written rewrite to their new files, if one was left unfinished."""
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    folder = properties.get(UNFINISHED)
+    if folder is None:
+        return
+    for year, month in partition_values(spark.read.parquet(f"{folder}/partitions")):
+        keys = {"year": year, "month": month}
+        spec = ", ".join(f"{k}={'NULL' if v is None else v}" for k, v in keys.items())
+        path = "/".join(f"{k}={NULL_FOLDER if v is None else v}" for k, v in keys.items())
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
+        spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{folder}/rows/{path}'")
+    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{UNFINISHED}')")
+
+
+def current_rows(spark: SparkSession, name: str) -> DataFrame:
+    """The table's rows, after completing a rewrite that was stopped midway."""
+    finish_rewrite(spark, name)
+    return spark.table(name)
