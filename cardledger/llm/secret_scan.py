@@ -43,11 +43,12 @@ PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]+"),
     "hex": re.compile(r"[0-9a-f]+"),
 }
-LEAST_LENGTH = {"assign": 8, "access": 16, "hex": 32}
+LEAST_LENGTH = {"assign": 8, "access": 16, "hex": 32, "random": 20}
 # Texts without a match here hold nothing for the pattern; this is searched for a whole batch at once.
 SIEVES = {"assign": f"(?i){ASSIGN}", "access": r"AKIA[A-Z0-9]{12}", "hex": r"[0-9a-f]{32}", "random": r"[A-Za-z0-9+/_=-]{20}"}
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Equals signs belong to a candidate only as padding at its end, so a value is told apart from the name before it.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]++(?:=++(?![A-Za-z0-9+/_-]))?")
 FALSE_DISCOVERY_RATE = 0.01
 LEAST_TEST_P = 0.001
 PLACEHOLDER = "[SECRET]"
@@ -102,6 +103,8 @@ def random_strings(text: str) -> list[tuple[int, int]]:
     """Spans of long strings that look like encoded random bytes."""
     tried = []
     for m in CANDIDATE.finditer(text):
+        if len(m[0]) < LEAST_LENGTH["random"]:
+            continue
         for form, alphabet in _ENCODINGS:
             if form.fullmatch(m[0]):
                 body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
