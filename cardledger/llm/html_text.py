@@ -30,7 +30,7 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)>""",
     re.DOTALL,
 )
-_LABEL = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 # Elements whose content is not page text, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "xmp", "noframes"}
@@ -46,6 +46,8 @@ UNWANTED = re.compile(
     r"skip|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Says what a page has or lacks, as in has-sidebar; the element with such a class isn't that part itself.
+_ABOUT = re.compile(r"(?<![^\s_-])(?:no|not|has|have|with|without)[_-]\S+", re.IGNORECASE)
 TAG_POINTS = {"article": 25.0, "main": 15.0, "section": 3.0, "div": 3.0, "td": 2.0, "ul": -3.0, "ol": -3.0, "table": -3.0}
 # Elements that a new one ends if they are still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -54,9 +56,10 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 def _unwanted(tag: str, attributes: str) -> bool:
     if tag in LEFT_OUT:
         return True
-    for name, value in _LABEL.findall(attributes) if attributes else ():
+    for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name in ("class", "id", "role") and UNWANTED.search(value):
+        marked = name in ("class", "id", "role") and UNWANTED.search(value) and UNWANTED.search(_ABOUT.sub("", value))
+        if name == "hidden" or name == "aria-hidden" and value == "true" or marked:
             return tag not in ("html", "body", "article", "main")
     return False
 
