@@ -4,7 +4,8 @@ Every paragraph passes points to the elements around it: one, one more for each
 comma, and up to three for its length; the element that holds it gets all of
 them, the next one half, and so on up. An element's points are discounted by
 the share of its text that stands in links. The best element is the article.
-Elements beside it that score enough are kept with it. Menus, headers, footers,
+What stands beside it, be it a section, a paragraph, a heading or loose text, is
+kept with it unless it is mostly links and has few points. Menus, headers, footers,
 sidebars, notices, adverts, forms, scripts and reader comments are known by
 their tags, roles, classes and ids and never count.
 
@@ -49,6 +50,8 @@ UNWANTED = re.compile(
 # Says what a page has or lacks, as in has-sidebar; the element with such a class isn't that part itself.
 _ABOUT = re.compile(r"(?<![^\s_-])(?:no|not|has|have|with|without)[_-]\S+", re.IGNORECASE)
 TAG_POINTS = {"article": 25.0, "main": 15.0, "section": 3.0, "div": 3.0, "td": 2.0, "ul": -3.0, "ol": -3.0, "table": -3.0}
+# What stands beside the article belongs to it if no larger share of its text is in links.
+MOST_LINKED = 0.5
 # Elements that a new one ends if they are still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -165,11 +168,14 @@ def main_text(source: str) -> str:
     if not page.blocks:
         return ""
     best = max(range(n), key=score.__getitem__)
+    around = page.parent[best] if best else None
     least = max(10.0, 0.2 * score[best])
-    kept = [k == best or best != 0 and page.parent[k] == page.parent[best] and k and score[k] >= least for k in range(n)]
+    kept = [k == best or k > 0 and page.parent[k] == around and (linked[k] <= MOST_LINKED * size[k] or score[k] >= least) for k in range(n)]
     for k in range(1, n):
         kept[k] = kept[k] or kept[page.parent[k]]
-    return "\n\n".join(text for holder, text, _ in page.blocks if kept[holder])
+    return "\n\n".join(
+        text for holder, text, in_links in page.blocks if kept[holder] or holder == around and in_links <= MOST_LINKED * len(text)
+    )
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
