@@ -42,6 +42,8 @@ RADIUS = 3
 HASH_SEED = 42
 BUCKET_LIMIT = 4096
 
+_DIGEST = "md5(text) AS digest"
+
 
 def covering_masks(positions: list[int], radius: int = RADIUS, seed: int = 1) -> list[int]:
     """Bit masks such that any ``radius`` of the positions are all left out by some mask."""
@@ -74,15 +76,17 @@ def fingerprint(text: bytes) -> int:
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """The id and fingerprint (as a signed long) of every document."""
+    """The id, fingerprint (as a signed long) and text digest of every document."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "").cast(pa.large_binary())
             found = np.fromiter((fingerprint(t.as_py()) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(found.view(np.int64)), batch.column("digest")], ["doc_id", "bits", "digest"]
+            )
 
-    return documents.select("doc_id", "text").mapInArrow(task, "doc_id long, bits long")
+    return documents.select("doc_id", "text", F.expr(_DIGEST)).mapInArrow(task, "doc_id long, bits long, digest string")
 
 
 def close_links(prints: np.ndarray, radius: int = RADIUS) -> tuple[np.ndarray, np.ndarray]:
@@ -149,8 +153,8 @@ def near_links(prints: DataFrame, bucket_limit: int = BUCKET_LIMIT) -> DataFrame
     return groups.select(F.explode(links("members")).alias("link")).select("link.a", "link.b").distinct()
 
 
-def simhash_groups(documents: DataFrame, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Each document's id, fingerprint and group: the smallest id reachable over links."""
+def _grouped(documents: DataFrame, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+    """Each document's id, fingerprint and text digest, with its group's least fingerprint and smallest id."""
     spark = documents.sparkSession
     stored, grouped = (session.new_run_dir(spark, f"simhash-{k}") for k in ("prints", "groups"))
     fingerprints(documents).write.parquet(stored)
@@ -160,19 +164,31 @@ def simhash_groups(documents: DataFrame, bucket_limit: int = BUCKET_LIMIT) -> Da
     groups = connected_components(prints.select(F.col("bits").alias("node")), links)
     named = prints.join(groups.withColumnRenamed("node", "bits"), "bits").checkpoint()
     by_group = named.groupBy("component").agg(F.min("least").alias("component_id")).checkpoint()
-    named.join(by_group, "component").select("bits", "component_id").write.parquet(grouped)
+    named.join(by_group, "component").select("bits", "component", "component_id").write.parquet(grouped)
     # One fingerprint may belong to a large part of all documents; stored sides let Spark split it.
-    return rows.join(spark.read.parquet(grouped), "bits").select(
+    return rows.join(spark.read.parquet(grouped), "bits")
+
+
+def simhash_groups(documents: DataFrame, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+    """Each document's id, fingerprint and group: the smallest id reachable over links."""
+    return _grouped(documents, bucket_limit).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One row of each group: that of the smallest id; rows that repeat the id are dropped as well."""
-    first = simhash_groups(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    chosen = documents.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return chosen.select(F.struct("*").alias("row"), "doc_id", F.row_number().over(order).alias("n")).where("n = 1").select("row.*")
+    """One row of each group: that of the smallest id, and among rows that share it the one of the least text digest.
+
+    Ids need not be unique or known: a row is told by its id and text together.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    first = _grouped(documents).groupBy("component").agg(F.min(order).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest"))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.expr(_DIGEST))
+    chosen = rows.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("digest").eqNullSafe(F.col("_digest")), "left_semi")
+    # Rows that repeat both are copies of one document.
+    copies = Window.partitionBy("doc_id", "digest").orderBy("digest")
+    return chosen.withColumn("n", F.row_number().over(copies)).where("n = 1").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,9 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert sorted((r.doc_id is None, r.component_id or -1) for r in found) == [(False, 5), (False, 5), (True, -1), (True, 5)]
     assert simhash.keep_one_of_each(documents(spark, [text, text], [5, 5])).count() == 1
     assert simhash.simhash_groups(documents(spark, [])).count() == 0
+
+
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    a, b, c, d = (words(k, 60) for k in range(50, 54))
+    kept = simhash.keep_one_of_each(documents(spark, [a, b, b, c, d, d, None], [None, None, None, 7, 7, 8, None])).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept) == sorted([("", None), (a, None), (b, None), (c, 7), (d, 7)])
