@@ -34,8 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardledger.llm import words
 
 SPAN = 11
-# Places of a span that a seed compares; the first and last word always count.
-SEEDS = ((0, 1, 2, 4, 7, 10), (0, 3, 4, 6, 9, 10), (0, 2, 5, 6, 8, 10))
+# Places of a span that a seed compares. Together they hit every overlap of SPAN words or more that LEAST_SHARE accepts.
+SEEDS = ((0, 1, 2, 4, 7, 10), (0, 3, 4, 6, 9, 10), (0, 2, 5, 6, 8, 10), (0, 1, 5, 6, 7, 8), (0, 1, 2, 5, 6, 7), (0, 1, 2, 3, 9, 10))
 LEAST_WORDS = 13
 LEAST_ITEM = 5
 LEAST_SHARE = 0.8
@@ -71,8 +71,7 @@ class SeedIndex:
         for k, seed in enumerate(self.seeds()):
             n = max(len(item) - seed[-1], 0)
             whole = item[:n] == item[seed[-1] : n + seed[-1]]
-            if k >= len(SEEDS):
-                whole &= length[:n] == len(seed)
+            whole &= length[:n] >= SPAN if k < len(SEEDS) else length[:n] == len(seed)
             keys.append(_seed_hashes(self.hashes, seed, k)[whole])
             places.append(np.flatnonzero(whole))
         order = np.argsort(keys := np.concatenate(keys), kind="stable")

@@ -1,4 +1,5 @@
 import hashlib
+from itertools import combinations
 
 import pytest
 
@@ -52,6 +53,15 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, changed):
     assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 3, 4, 5, 6, 8, 9] and left.columns == docs.columns
 
 
+def test_seeds_hit_every_accepted_overlap():
+    for size in range(decontamination.SPAN, 26):
+        masks = [sum(1 << p + k for p in seed) for seed in decontamination.SEEDS for k in range(size - seed[-1])]
+        # One word in five may differ; with fewer changes, the same places are hit.
+        for changed in combinations(range(1, size - 1), size // 5):
+            gaps = sum(1 << k for k in changed)
+            assert any(not gaps & m for m in masks), (size, changed)
+
+
 def test_digest_column_is_the_sha256_of_what_is_kept(spark, sf001):
     row = substring_dedup.documents_without_repeats(spark, sf001).where("n_removed = 0").first()
     text = spark.read.parquet(f"{sf001}/documents.parquet").where(f"doc_id = {row.doc_id}").first().text
