@@ -32,13 +32,12 @@ _START = f"(SELECT * FROM ({DEDUPE_TRANSACTIONS_SQL}) WHERE transaction_id IS NO
 # Follows a common table expression s, the rows that the changes apply to; n holds them afterwards.
 FOLD_SQL = (
     "c AS (SELECT DISTINCT ON (change_seq) * FROM card_txn_changes), "
-    "f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, updated_at ORDER BY change_seq) AS k FROM c) WHERE k = 1), "
-    "a AS (SELECT f.* FROM f JOIN s ON f.transaction_id = s.transaction_id "
-    "WHERE s.updated_at IS NULL OR f.updated_at > s.updated_at), "
+    "a AS (SELECT c.* FROM c JOIN s ON c.transaction_id = s.transaction_id "
+    "WHERE s.updated_at IS NULL OR c.updated_at > s.updated_at), "
     "g AS (SELECT transaction_id, bool_or(upper(trim(op)) = 'D') AS removed, max(updated_at) AS upd, "
-    "arg_max(transaction_status, updated_at) FILTER (WHERE transaction_status IS NOT NULL) AS st, "
-    "arg_max(fraud_flag, updated_at) FILTER (WHERE fraud_flag IS NOT NULL) AS ff, "
-    "arg_max(fraud_alert_sent, updated_at) FILTER (WHERE fraud_alert_sent IS NOT NULL) AS fa "
+    "last(transaction_status ORDER BY updated_at, change_seq) FILTER (WHERE transaction_status IS NOT NULL) AS st, "
+    "last(fraud_flag ORDER BY updated_at, change_seq) FILTER (WHERE fraud_flag IS NOT NULL) AS ff, "
+    "last(fraud_alert_sent ORDER BY updated_at, change_seq) FILTER (WHERE fraud_alert_sent IS NOT NULL) AS fa "
     "FROM a GROUP BY transaction_id), "
     "n AS (SELECT s.* REPLACE (coalesce(g.st, s.transaction_status) AS transaction_status, "
     "coalesce(g.ff, s.fraud_flag) AS fraud_flag, coalesce(g.fa, s.fraud_alert_sent) AS fraud_alert_sent, "

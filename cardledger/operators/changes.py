@@ -110,13 +110,12 @@ def current_versions(source: DataFrame) -> DataFrame:
 def fold_changes(start: DataFrame, changes: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Apply changes to current rows; returns the rows, ``_removed`` and the old changed fields.
 
-    Per id, changes are taken in (updated_at, change_seq) order; one applies
-    only when its updated_at is later than the row's current one (or that is
-    NULL), so among changes with equal updated_at only the first applies. The
-    fold reduces to sets: the applied changes are those later than the start
-    row's updated_at, first of each updated_at. A 'D' among them removes the
-    row; otherwise each field takes the value of the last applied change that
-    gives one, and updated_at the last applied change's.
+    Per id, changes are taken in (updated_at, change_seq) order, whatever their
+    arrival. A change no later than the start row is stale and ignored (none is
+    if the row's updated_at is NULL); all others apply, those with equal
+    updated_at too. The fold reduces to sets: a 'D' among the applied changes
+    removes the row; otherwise each field takes the value of the last applied
+    change that gives one, and updated_at the last applied change's.
 
     Only the narrow change rows are grouped; the per-id result is joined to
     the start rows once. ``versions`` (id, updated_at of the start rows) may
@@ -126,15 +125,15 @@ def fold_changes(start: DataFrame, changes: DataFrame, versions: DataFrame | Non
     ch = distinct_changes(changes).select(
         ID, F.upper(F.trim("op")).alias("op"), *CHANGED_FIELDS, "updated_at", "change_seq"
     )
-    first_of_time = ch.groupBy(ID, "updated_at").agg(F.min_by(F.struct(*ch.columns), "change_seq").alias("c")).select("c.*")
     base = (versions if versions is not None else start.select(ID, "updated_at")).select(
         ID, F.col("updated_at").alias("_start_updated")
     )
-    applied = first_of_time.join(base, ID, "inner").where(_newer(F.col("updated_at"), F.col("_start_updated")))
+    applied = ch.join(base, ID, "inner").where(_newer(F.col("updated_at"), F.col("_start_updated")))
+    order = F.struct("updated_at", "change_seq")
     folded = applied.groupBy(ID).agg(
         F.max(F.col("op") == "D").alias("_removed"),
         F.max("updated_at").alias("_updated"),
-        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("updated_at"))).alias(f"_new_{f}") for f in CHANGED_FIELDS],
+        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), order)).alias(f"_new_{f}") for f in CHANGED_FIELDS],
     )
     joined = start.select(*schema.SOURCE_COLUMNS).join(folded, ID, "left")
     return joined.select(

@@ -79,13 +79,15 @@ def test_changes_in_any_arrival_order(spark, rows):
             (3, ids[1], "D", None, None, None, t(2025, 3, 1), t(2025, 3, 6)),
             (4, ids[1], "U", "Completed", None, None, t(2025, 3, 2), t(2025, 3, 2)),
             (5, 999_999, "U", "Completed", None, None, t(2025, 3, 2), t(2025, 3, 2)),
+            (6, ids[2], "U", "Failed", None, True, t(2025, 3, 2), t(2025, 3, 7)),  # same time as 7, arrives later
+            (7, ids[2], "U", "Reversed", None, None, t(2025, 3, 2), t(2025, 3, 2)),
         ],
         CHANGE_SCHEMA,
     )
     base = session.new_run_dir(spark, "t_changes")
     table, snapshot = changes.prepare_current_table(spark, start, session.unique_name("c"), base)
     folder = f"{base}/in"
-    for seq in ((2, 4, 5), (1, 3), (2,)):  # the last batch re-delivers change 2
+    for seq in ((2, 4, 5, 7), (1, 3, 6), (2,)):  # the last batch re-delivers change 2
         _arrive(feed.where(F.col("change_seq").isin(*seq)), folder)
     changes.apply_available(spark, folder, table, snapshot, f"{base}/log", f"{base}/ckpt")
     got = spark.table(table).select(*schema.SOURCE_COLUMNS)
