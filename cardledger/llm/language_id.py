@@ -270,16 +270,21 @@ def fit_field(labelled: DataFrame) -> Field | None:
     """Fit the field to documents (``doc_id``, ``text``, ``lang``); None if none of them has both a language and a word."""
     labelled = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     spoken = labelled.groupBy("lang").count().orderBy("lang").collect()
+    if not spoken:
+        return None
     languages = [r.lang for r in spoken]
     cells = labelled.select("text", "lang").mapInArrow(lambda b: _count_words(b, languages), "cell long, n long")
     summed = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), LEXICON))
     counts.reshape(-1)[summed["cell"].to_numpy()] = summed["n"].to_numpy()
     counts, totals = counts.T, counts.sum(axis=1)
-    # Ids are chosen first, so texts are neither sorted nor shuffled.
+    # Ids are chosen first, so texts are neither sorted nor shuffled. Of a frequent language a share
+    # of about twice the number is drawn by another hash before its ids are put in order.
+    share = F.create_map(*(F.lit(v) for r in spoken for v in (r.lang, min(1.0, 2 * MOST_DOCUMENTS / r["count"]))))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        labelled.select("doc_id", "lang").where("doc_id IS NOT NULL").withColumn("_place", F.row_number().over(order))
+        labelled.select("doc_id", "lang").where("doc_id IS NOT NULL").where(drawn).withColumn("_place", F.row_number().over(order))
         .where(F.col("_place") <= MOST_DOCUMENTS).select("doc_id").distinct()
     )
     sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
