@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.jobs import read_table
-from cardledger.operators import damaged_cards
+from cardledger.operators import damaged_cards, refunds
+from cardledger.operators.changes import dedupe_transactions
 
 # Reference SQL: damaged numbers compared with every full number.
 RESOLVE_DAMAGED_CARDS_SQL = (
@@ -24,3 +25,8 @@ RESOLVE_DAMAGED_CARDS_SQL = (
 def resolve_damaged_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full card number behind each spaced, cut or masked one, so that a card's totals can be brought together."""
     return damaged_cards.resolve_damaged_cards(read_table(spark, data_dir, "card_txn"))
+
+
+def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase that each refund gives back, so that spending can be stated net of refunds."""
+    return refunds.match_refunds(dedupe_transactions(read_table(spark, data_dir, "card_txn")))

@@ -1,11 +1,13 @@
 """Damaged card numbers and refunds against plain comparisons."""
 
+import datetime as dt
 import random
 
 import pytest
 
 from cardledger.jobs import cards
-from cardledger.operators import damaged_cards
+from cardledger.operators import damaged_cards, refunds
+from cardledger.operators.changes import dedupe_transactions
 from tests.compare import assert_matches_sql
 
 
@@ -38,3 +40,49 @@ def test_damaged_numbers_against_every_full_number(spark):
         expected[n, k] = (min(found) if len(found) == 1 else None, len(found))
     got = damaged_cards.resolve_damaged_cards(spark.createDataFrame(rows, "card_number string, card_id string")).collect()
     assert {(r.card_number, r.card_id): (r.full_number, r.candidates) for r in got} == expected and len(got) == len(expected)
+
+
+def _served_one_by_one(rows):
+    """rows: (id, card, merchant, date, amount, is_refund)."""
+    free = {r[0]: r for r in rows if not r[5]}
+    found = {}
+    for number, card, merchant, date, amount, _ in sorted((r for r in rows if r[5]), key=lambda r: (r[3], r[0])):
+        fits = [p for p in free.values() if p[1:3] == (card, merchant) and p[3] < date and p[4] >= amount]
+        best = max(fits, key=lambda p: (p[3], p[0]), default=(None,) * 5)
+        free.pop(best[0], None)
+        found[number] = (best[0], card, merchant, amount, best[4])
+    return found
+
+
+@pytest.mark.parametrize("segment_rows", [1, 7, 50_000])
+def test_refunds_equal_those_served_one_by_one(spark, segment_rows):
+    rng = random.Random(8)
+    day = dt.datetime(2025, 1, 1)
+    rows = [
+        (k, rng.choice("aaab"), rng.choice("xxy"), day + dt.timedelta(hours=rng.randrange(60), minutes=rng.choice([0, 30])), float(rng.randint(1, 30)), rng.random() < 0.4)
+        for k in range(260)
+    ]
+    table = [
+        (k, c, m, d, a, rng.choice([" refund", "Refund"]) if r else "PURCHASE", "completed ") for k, c, m, d, a, r in rows
+    ] + [
+        (1000, "a", "x", day, 99.0, "Purchase", "Failed"), (None, "a", "x", day, 99.0, "Purchase", "Completed"), (1001, None, "x", day, 99.0, "Purchase", "Completed"),
+        (1002, "a", None, day, 9.0, "Refund", "Completed"), (1003, "a", "x", None, 99.0, "Purchase", "Completed"), (1004, "a", "x", day, 0.0, "Refund", "Completed"),
+        (1005, "a", "x", day, None, "Refund", "Completed"), (1006, "a", "x", day, 99.0, "Withdrawal", "Completed"),
+    ]
+    df = spark.createDataFrame(
+        table, "transaction_id long, card_number string, merchant_id string, transaction_date timestamp_ntz, transaction_amount double, "
+        "transaction_type string, transaction_status string"
+    )
+    got = refunds.match_refunds(df, segment_rows).collect()
+    assert {r.refund_id: tuple(r)[1:] for r in got} == _served_one_by_one(rows) and len(got) == sum(r[5] for r in rows)
+
+
+def test_refunds_of_the_transactions(spark, sf01):
+    current = dedupe_transactions(spark.read.parquet(f"{sf01}/card_txn.parquet")).where(
+        "transaction_id IS NOT NULL AND card_number IS NOT NULL AND merchant_id IS NOT NULL AND transaction_date IS NOT NULL AND transaction_amount > 0 "
+        "AND lower(trim(transaction_status)) = 'completed' AND lower(trim(transaction_type)) IN ('refund', 'purchase')"
+    )
+    rows = [tuple(r) for r in current.selectExpr(
+        "transaction_id", "card_number", "merchant_id", "transaction_date", "transaction_amount", "lower(trim(transaction_type)) = 'refund'"
+    ).collect()]
+    assert {r.refund_id: tuple(r)[1:] for r in cards.match_refunds(spark, sf01).collect()} == _served_one_by_one(rows)
