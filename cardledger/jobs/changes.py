@@ -11,7 +11,7 @@ from cardledger.jobs.sqltext import REPORT_REST, SOURCE_LIST, TABLE_LIST, averag
 from cardledger.operators import changes
 from cardledger.operators.analytics import report_month_counts
 from cardledger.operators.filters import filter_months
-from cardledger.plans import month_end
+from cardledger.plans import audit, month_end
 from cardledger.sources import tables
 from cardledger.sources.files import read_partitioned
 
@@ -76,6 +76,33 @@ RESTATE_REPORTS_WRITTEN_SQL = (
     "LEFT JOIN u ON r.report = u.report AND r.year = u.year AND r.month = u.month AND r.card_number = u.card_number"
 )
 
+# Reference SQL: both reports of each requested run, from the rows and changes known when it was requested.
+REPORT_AS_KNOWN_ON_SQL = (
+    "WITH q AS (SELECT run_id, requested_at AS t, date_trunc('month', as_of) - INTERVAL 1 MONTH AS m FROM report_runs), "
+    "v AS (SELECT * FROM q JOIN card_txn c ON c.transaction_id IS NOT NULL AND (c.created_at IS NULL OR c.created_at <= q.t)), "
+    "s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, transaction_id ORDER BY coalesce(updated_at > t, false), "
+    f"CASE WHEN updated_at > t THEN updated_at END, {_TIE_ORDER}) AS k FROM v) WHERE k = 1), "
+    "a AS (SELECT DISTINCT ON (s.run_id, c.change_seq) s.run_id, c.* FROM card_txn_changes c JOIN s ON c.transaction_id = s.transaction_id "
+    "WHERE c.received_at <= s.t AND (s.updated_at IS NULL OR c.updated_at > s.updated_at)), "
+    "g AS (SELECT run_id, transaction_id, bool_or(op = 'D') AS removed, max(updated_at) AS upd, "
+    + ", ".join(
+        f"last({c} ORDER BY updated_at, change_seq) FILTER (WHERE {c} IS NOT NULL) AS new_{c}"
+        for c in ("transaction_status", "fraud_flag", "fraud_alert_sent")
+    )
+    + " FROM a GROUP BY ALL), "
+    "n AS (SELECT s.* REPLACE (coalesce(new_transaction_status, transaction_status) AS transaction_status, "
+    "coalesce(new_fraud_flag, fraud_flag) AS fraud_flag, coalesce(new_fraud_alert_sent, fraud_alert_sent) AS fraud_alert_sent, "
+    "coalesce(upd, updated_at) AS updated_at) FROM s LEFT JOIN g USING (run_id, transaction_id) "
+    "WHERE NOT coalesce(removed, false) AND date_trunc('month', transaction_date) = m), "
+    "r AS (SELECT 'all_report' AS report, * FROM n UNION ALL SELECT 'completed_report' AS report, * FROM n WHERE transaction_status = 'Completed'), "
+    f"u AS (SELECT run_id, report, card_number, {total()} AS total_spent, COUNT(*) AS transaction_count, "
+    f"{average()} AS avg_transaction_amount FROM r GROUP BY ALL) "
+    f"SELECT r.run_id, r.report, r.card_number, {qualified_list('r', REPORT_REST.split(', '))}, u.total_spent, u.transaction_count, "
+    "u.avg_transaction_amount, CAST(year(r.m) AS INTEGER) AS year, CAST(month(r.m) AS INTEGER) AS month "
+    "FROM (SELECT * REPLACE (upper(transaction_status) AS transaction_status) FROM r) r "
+    "LEFT JOIN u ON r.run_id = u.run_id AND r.report = u.report AND r.card_number = u.card_number"
+)
+
 # Reference SQL: the warehouse after merging the extract.
 UPSERT_EXTRACT_INTO_WAREHOUSE_SQL = (
     f"WITH e AS ({DEDUPE_TRANSACTIONS_SQL}), w AS (SELECT DISTINCT {TABLE_LIST} FROM txn_warehouse), "
@@ -191,3 +218,9 @@ def restate_reports_written(spark: SparkSession, data_dir: str) -> DataFrame:
         for report, path in (("all_report", layout.all_path), ("completed_report", layout.completed_path))
     ]
     return held[0].unionByName(held[1])
+
+
+def report_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports of every requested run as they stood when it was requested, whatever was restated since."""
+    tables_read = (read_table(spark, data_dir, name) for name in ("card_txn", "card_txn_changes", "report_runs"))
+    return audit.reports_as_known(*tables_read, money_scale=MONEY_SCALE)

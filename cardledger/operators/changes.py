@@ -93,9 +93,9 @@ def affected_partitions(merged: DataFrame) -> DataFrame:
     return landing.unionByName(leaving).distinct()
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """The change feed with identical re-deliveries once (a change is identified by ``change_seq``)."""
-    return changes.dropDuplicates(["change_seq"])
+def distinct_changes(changes: DataFrame, keys: tuple[str, ...] = (ID,)) -> DataFrame:
+    """The change feed with identical re-deliveries once (a change is identified by ``change_seq``), per key if there are several."""
+    return changes.dropDuplicates([*(k for k in keys if k != ID), "change_seq"])
 
 
 def current_versions(source: DataFrame) -> DataFrame:
@@ -107,7 +107,9 @@ def current_versions(source: DataFrame) -> DataFrame:
     return source.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.max("updated_at").alias("updated_at"))
 
 
-def fold_changes(start: DataFrame, changes: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+def fold_changes(
+    start: DataFrame, changes: DataFrame, versions: DataFrame | None = None, keys: tuple[str, ...] = (ID,)
+) -> DataFrame:
     """Apply changes to current rows; returns the rows, ``_removed`` and the old changed fields.
 
     Per id, changes are taken in (updated_at, change_seq) order, whatever their
@@ -120,23 +122,26 @@ def fold_changes(start: DataFrame, changes: DataFrame, versions: DataFrame | Non
     Only the narrow change rows are grouped; the per-id result is joined to
     the start rows once. ``versions`` (id, updated_at of the start rows) may
     be given when it is cheaper to compute than a projection of ``start``.
+    ``keys`` names what identifies a row of both tables, if more than the id does.
     ``_old_<field>`` keeps the start values of the changed fields.
     """
-    ch = distinct_changes(changes).select(
-        ID, F.upper(F.trim("op")).alias("op"), *CHANGED_FIELDS, "updated_at", "change_seq"
+    ch = distinct_changes(changes, keys).select(
+        *keys, F.upper(F.trim("op")).alias("op"), *CHANGED_FIELDS, "updated_at", "change_seq"
     )
-    base = (versions if versions is not None else start.select(ID, "updated_at")).select(
-        ID, F.col("updated_at").alias("_start_updated")
+    base = (versions if versions is not None else start.select(*keys, "updated_at")).select(
+        *keys, F.col("updated_at").alias("_start_updated")
     )
-    applied = ch.join(base, ID, "inner").where(_newer(F.col("updated_at"), F.col("_start_updated")))
+    applied = ch.join(base, [*keys], "inner").where(_newer(F.col("updated_at"), F.col("_start_updated")))
     order = F.struct("updated_at", "change_seq")
-    folded = applied.groupBy(ID).agg(
+    folded = applied.groupBy(*keys).agg(
         F.max(F.col("op") == "D").alias("_removed"),
         F.max("updated_at").alias("_updated"),
         *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), order)).alias(f"_new_{f}") for f in CHANGED_FIELDS],
     )
-    joined = start.select(*schema.SOURCE_COLUMNS).join(folded, ID, "left")
+    others = [k for k in keys if k != ID]
+    joined = start.select(*others, *schema.SOURCE_COLUMNS).join(folded, [*keys], "left")
     return joined.select(
+        *others,
         *[
             F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in CHANGED_FIELDS
             else (F.coalesce(F.col("_updated"), F.col(c)).alias(c) if c == "updated_at" else F.col(c))

@@ -5,6 +5,7 @@ batch, written one after another so that file times follow arrival order.
 """
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from cardledger import schema, session
 from tests import synth
 from cardledger.operators.changes import apply_change_feed
-from cardledger.operators.usage import month_card_totals
-from cardledger.streaming import alerts, changes, ingest, lag, totals
+from cardledger.operators.usage import month_card_totals, usage_measures
+from cardledger.streaming import alerts, changes, figures, ingest, lag, totals
 from cardledger.streaming.changes import CHANGE_SCHEMA
 
 
@@ -132,3 +133,28 @@ def test_lag_monitor_counts_redeliveries_once(spark):
     lag.lag_available(spark, folder, f"{base}/out", f"{base}/ckpt")
     got = {r.day: (r.changes, r.late_changes) for r in lag.read_lag(spark, f"{base}/out").collect()}
     assert got == {dt.date(2025, 1, 1): (3, 2), dt.date(2025, 1, 2): (1, 1)}
+
+
+def test_figures_follow_changes_in_any_batches(spark, rows, monkeypatch):
+    """Changes made up at random arrive late, twice and in other batches; some batches run again."""
+    monkeypatch.setattr(figures, "IDS_PER_FOLDER", 40)
+    rng = random.Random(3)
+    start = rows.where(F.month("transaction_date") > 10)
+    ids = [r[0] for r in start.select("transaction_id").collect()]
+    days = [dt.datetime(2025, 3, d) for d in range(1, 6)]
+    feed = [
+        (k, rng.choice(ids[:60] + [999_999]), rng.choice("UUUD"), rng.choice([None, "Completed", "Failed", "completed"]), rng.choice([None, True]), None, rng.choice(days), days[4])
+        for k in range(150)
+    ]
+    feed = spark.createDataFrame(feed + feed[::7], CHANGE_SCHEMA)
+    path = f"{session.new_run_dir(spark, 't_figures')}/stored"
+    figures.store_figures(start, path)
+    for number, part in enumerate(feed.randomSplit([1.0] * 3, seed=1)):
+        for _ in range(1 + number % 2):
+            figures.CorrectFigures(path)(part, number)
+    current = apply_change_feed(start, feed)
+    expected = [
+        part.groupBy(F.lit(name).alias("report"), F.date_format("transaction_date", "yyyy-MM").alias("month"), "card_number").agg(*usage_measures(2))
+        for name, part in (("all_report", current), ("completed_report", current.where("transaction_status = 'Completed'")))
+    ]
+    assert _bag(figures.read_figures(spark, path)) == _bag(expected[0].unionByName(expected[1]))
