@@ -7,14 +7,15 @@ the share of its text that stands in links. The best element is the article.
 What stands beside it, be it a section, a paragraph, a heading or loose text, is
 kept with it unless it is mostly links and has few points. Menus, headers, footers,
 sidebars, notices, adverts, forms, scripts and reader comments are known by
-their tags, roles, classes and ids and never count.
+their tags, roles, classes and ids and never count. A wrapper whose class only tells of
+such a part, as in sticky-header, is known by holding nearly all of the page's text.
 
 Within a block, white space becomes one space; blocks are joined by an empty
 line in page order.
 
 Edge cases: null and empty pages, and pages with nothing but what is left out,
 have an empty text. Broken markup is read as far as it goes: unclosed elements
-end with the one around them. Repeated rows get equal results and null ids
+end with the one around them, and elements may be nested to any depth. Repeated rows get equal results and null ids
 stay. Columns other than the id, the URL and the page don't matter.
 """
 
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -44,9 +46,14 @@ BLOCKS = PARAGRAPHS | CONTAINERS | LEFT_OUT
 UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|commentlist|disqus|consent|cookies?|footer|gdpr|header|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|"
-    r"skip|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])",
+    r"skip|social|sponsor|sponsored|subscribe|toolbar|complementary|contentinfo|search)(?:$|[\s_-])|(?:^|\s)widget(?:$|[\s_-])",
     re.IGNORECASE,
 )
+_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+# An element with a class, id or role of such a part is a wrapper instead if it holds more than this share of the text, and
+# the page's heading, its article or some paragraphs. Reader comments can be longer than the article, so there only a heading counts.
+WRAPPER_SHARE = 0.75
+WRAPPER_PARAGRAPHS = 3
 # Says what a page has or lacks, as in has-sidebar; the element with such a class isn't that part itself.
 _ABOUT = re.compile(r"(?<![^\s_-])(?:no|not|has|have|with|without)[_-]\S+", re.IGNORECASE)
 TAG_POINTS = {"article": 25.0, "main": 15.0, "section": 3.0, "div": 3.0, "td": 2.0, "ul": -3.0, "ol": -3.0, "table": -3.0}
@@ -56,24 +63,33 @@ MOST_LINKED = 0.5
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-def _unwanted(tag: str, attributes: str) -> bool:
+SHOWN, MARKED, COMMENTS, HIDDEN = range(4)
+
+
+def _standing(tag: str, attributes: str) -> int:
+    """Whether an element is page text, is marked as another part of the page, or never shows text of the article."""
     if tag in LEFT_OUT:
-        return True
+        return HIDDEN
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
-        marked = name in ("class", "id", "role") and UNWANTED.search(value) and UNWANTED.search(_ABOUT.sub("", value))
-        if name == "hidden" or name == "aria-hidden" and value == "true" or marked:
-            return tag not in ("html", "body", "article", "main")
-    return False
+        found = SHOWN
+        if name == "hidden" or name == "aria-hidden" and value == "true":
+            found = HIDDEN
+        elif name in ("class", "id", "role") and UNWANTED.search(value) and UNWANTED.search(about := _ABOUT.sub("", value)):
+            found = COMMENTS if _COMMENTS.search(about) else MARKED
+        if found:
+            return SHOWN if tag in ("html", "body", "article", "main") else found
+    return SHOWN
 
 
 class _Page:
     """Elements as (parent, tag) in page order, and the text blocks with the element that holds each."""
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.out = [0], [""], [False]
+        self.parent, self.tag, self.standing = [0], [""], [SHOWN]
         self.blocks: list[tuple[int, str, int]] = []
         self.open = [0]
+        self.n_open: Counter[str] = Counter()
         self.runs: list[str] = []
         self.linked = self.in_link = 0
         at = 0
@@ -86,14 +102,14 @@ class _Page:
                     self._end(name)
                 else:
                     self._start(name, m[3] or m[6] or "")
-                    if name in RAW:
+                    if name in RAW and not (name == "svg" and (m[3] or m[6] or "").endswith("/")):
                         end = re.compile(f"</{name}(?=[\\s/>])[^>]*>", re.IGNORECASE).search(source, at)
                         at = end.end() if end else len(source)
         self._text(source[at:])
         self._flush()
 
     def _text(self, run: str) -> None:
-        if run and not self.out[self.open[-1]]:
+        if run and self.standing[self.open[-1]] != HIDDEN:
             run = html.unescape(run) if "&" in run else run
             self.runs.append(run)
             self.linked += len(run) if self.in_link else 0
@@ -104,6 +120,11 @@ class _Page:
                 self.blocks.append((self.open[-1], text, min(self.linked, len(text))))
             self.runs, self.linked = [], 0
 
+    def _close(self, depth: int) -> None:
+        for k in self.open[depth:]:
+            self.n_open[self.tag[k]] -= 1
+        del self.open[depth:]
+
     def _start(self, name: str, attributes: str) -> None:
         if name == "a":
             self.in_link = 1
@@ -113,51 +134,73 @@ class _Page:
             if name == "hr":
                 self._flush()
             return
-        hidden = _unwanted(name, attributes)
-        if name in BLOCKS or hidden:
+        standing = _standing(name, attributes)
+        if name in BLOCKS or standing:
             self._flush()
             self.in_link = 0
             if name in BLOCKS and self.tag[self.open[-1]] == "p":
-                self.open.pop()
-            for k in range(len(self.open) - 1, 0, -1):
+                self._close(len(self.open) - 1)
+            closes = CLOSES.get(name, ())
+            for k in range(len(self.open) - 1, 0, -1) if any(self.n_open[c] for c in closes) else ():
                 tag = self.tag[self.open[k]]
-                if tag in CLOSES.get(name, ()):
-                    del self.open[k:]
+                if tag in closes:
+                    self._close(k)
                 elif tag in CONTAINERS:
                     break
             self.parent.append(self.open[-1])
             self.tag.append(name)
-            self.out.append(hidden or self.out[self.open[-1]])
+            self.standing.append(HIDDEN if self.standing[self.open[-1]] == HIDDEN else standing)
+            self.n_open[name] += 1
             self.open.append(len(self.tag) - 1)
 
     def _end(self, name: str) -> None:
         if name == "a":
             self.in_link = 0
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if self.n_open[name] else ():
             if self.tag[self.open[k]] == name:
                 self._flush()
-                del self.open[k:]
+                self._close(k)
                 return
         if name in BLOCKS:
             self._flush()
 
 
+def _article_blocks(page: _Page) -> list[tuple[int, str, int]]:
+    """The text blocks outside elements marked as another part of the page, wrappers excepted."""
+    n = len(page.tag)
+    size, paragraphs, dropped = [0] * n, [0] * n, [False] * n
+    headed, articles = [tag in ("h1", "main") for tag in page.tag], [tag == "article" for tag in page.tag]
+    for holder, text, _ in page.blocks:
+        size[holder] += len(text)
+        paragraphs[holder] += page.tag[holder] in PARAGRAPHS
+    for k in range(n - 1, 0, -1):
+        size[page.parent[k]] += size[k]
+        paragraphs[page.parent[k]] += paragraphs[k]
+        headed[page.parent[k]] |= headed[k]
+        articles[page.parent[k]] |= articles[k]
+    for k in range(1, n):
+        whole = headed[k] or page.standing[k] == MARKED and (articles[k] or paragraphs[k] >= WRAPPER_PARAGRAPHS)
+        dropped[k] = dropped[page.parent[k]] or page.standing[k] != SHOWN and not (whole and size[k] > WRAPPER_SHARE * size[0])
+    return [block for block in page.blocks if not dropped[block[0]]]
+
+
 def main_text(source: str) -> str:
     """The article's text, or an empty string."""
     page = _Page(source)
+    blocks = _article_blocks(page)
     n = len(page.tag)
     points, size, linked = [0.0] * n, [0] * n, [0] * n
-    for holder, text, in_links in page.blocks:
+    for holder, text, in_links in blocks:
         size[holder] += len(text)
         linked[holder] += in_links
         element = page.parent[holder] if page.tag[holder] in PARAGRAPHS else holder
         share = 1 + text.count(",") + text.count("、") + min(len(text) / 100, 3)
-        level = 1
-        while True:
-            points[element] += share / level
+        # So far up a share no longer changes the sum of the others.
+        while share > 1e-12:
+            points[element] += share
             if not element:
                 break
-            element, level = page.parent[element], level * 2
+            element, share = page.parent[element], share / 2
     for k in range(n - 1, 0, -1):
         size[page.parent[k]] += size[k]
         linked[page.parent[k]] += linked[k]
@@ -165,7 +208,7 @@ def main_text(source: str) -> str:
         (points[k] + TAG_POINTS.get(page.tag[k], 0.0)) * (1 - linked[k] / size[k]) if size[k] and page.tag[k] not in PARAGRAPHS else float("-inf")
         for k in range(n)
     ]
-    if not page.blocks:
+    if not blocks:
         return ""
     best = max(range(n), key=score.__getitem__)
     around = page.parent[best] if best else None
@@ -174,7 +217,7 @@ def main_text(source: str) -> str:
     for k in range(1, n):
         kept[k] = kept[k] or kept[page.parent[k]]
     return "\n\n".join(
-        text for holder, text, in_links in page.blocks if kept[holder] or holder == around and in_links <= MOST_LINKED * len(text)
+        text for holder, text, in_links in blocks if kept[holder] or holder == around and in_links <= MOST_LINKED * len(text)
     )
 
 
