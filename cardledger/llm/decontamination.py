@@ -11,20 +11,22 @@ An overlap counts when a stretch of at least ``LEAST_WORDS`` aligned words, or
 a whole shorter item, agrees in at least ``LEAST_SHARE`` of its words. Words are
 compared without regard to letter case.
 
-The benchmark is worked through in parts of at most ``PART_WORDS`` words, so
-what is sent to every task has a fixed bound; each part is compared with all
-documents.
+Hits that lie on the same alignment are compared once. Where a phrase is repeated so often
+that its hits outnumber the document's words, they are not listed: every alignment
+with the items that hold the phrase is compared instead.
+
+The benchmark is worked through in parts of about ``PART_WORDS`` words (or one longer item), so
+what is sent to a task at once has a fixed bound. All parts work on the documents in one go.
 
 Edge cases: null and empty texts overlap with nothing, on either side; items of
 fewer than ``SPAN`` words are compared as a whole, word for word, and items with
 under ``LEAST_ITEM`` words are too common to prove anything and are left out.
-Repeated documents each get a row; repeated items are named once.
+Repeated documents each get a row; repeated items are named once, and a null item id comes last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ SEEDS = ((0, 1, 2, 4, 7, 10), (0, 3, 4, 6, 9, 10), (0, 2, 5, 6, 8, 10), (0, 1, 5
 LEAST_WORDS = 13
 LEAST_ITEM = 5
 LEAST_SHARE = 0.8
+# Hits for each word of a document above which they are not listed one by one.
+MOST_HITS = 4
 PART_WORDS = 2_000_000
 
 _FILTER_BITS = 22
@@ -85,45 +89,51 @@ class SeedIndex:
         short = sorted({n for n in self.items if LEAST_ITEM <= n < SPAN})
         return [*SEEDS, *(tuple(range(n)) for n in short)]
 
-    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (word of a document, word of an item) at which spans agree under some seed."""
-        at, to = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    def alignments(self, block: words.Words, hashes: np.ndarray) -> np.ndarray:
+        """Columns of (document, item, words by which the item is shifted) at which spans agree under some seed, each once."""
+        found = [np.zeros((3, 0), np.int64)]
         for k, seed in enumerate(self.seeds()):
-            found = _seed_hashes(hashes, seed, k)
-            maybe = np.flatnonzero(self.seen[found >> np.uint64(64 - _FILTER_BITS)])
-            low, high = (np.searchsorted(self.keys, found[maybe], side=side) for side in ("left", "right"))
-            n = high - low
-            at.append(np.repeat(maybe, n))
-            to.append(self.places[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())])
-        return np.concatenate(at), np.concatenate(to)
+            keys = _seed_hashes(hashes, seed, k)
+            at = np.flatnonzero(self.seen[keys >> np.uint64(64 - _FILTER_BITS)])
+            low, high = (np.searchsorted(self.keys, keys[at], side=side) for side in ("left", "right"))
+            document = np.searchsorted(block.first, at, side="right") - 1
+            often = np.bincount(document, high - low, len(block.counts)) > MOST_HITS * np.maximum(block.counts, SPAN)
+            some = ~often[document]
+            n = np.where(some, high - low, 0)
+            places = self.places[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            found.append(np.unique(np.stack([np.repeat(document, n), self.item[places], np.repeat(at, n) - places]), axis=1))
+            for d in np.flatnonzero(often):
+                # Each distinct span of the document once.
+                ranges = {(a, b) for a, b in zip(low[document == d].tolist(), high[document == d].tolist()) if b > a}
+                for item in np.unique(np.concatenate([self.item[self.places[a:b]] for a, b in ranges])):
+                    shifts = np.arange(block.first[d] - self.first[item + 1] + 1, block.first[d + 1] - self.first[item])
+                    found.append(np.stack([np.full_like(shifts, d), np.full_like(shifts, item), shifts]))
+        return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
 def best_stretch(equal: np.ndarray, least: int) -> tuple[int, int] | None:
     """The longest stretch, at least ``least`` long, that begins and ends on equal words with enough equal between."""
-    places = np.flatnonzero(equal)
-    total = np.concatenate([[0], np.cumsum(equal)])
-    for size in range(len(equal), least - 1, -1):
-        starts = places[(places + size <= len(equal))]
-        good = equal[starts + size - 1] & (total[starts + size] - total[starts] >= LEAST_SHARE * size)
-        if good.any():
-            start = int(starts[np.argmax(good)])
-            return start, start + size
-    return None
+    starts = np.flatnonzero(equal)
+    if len(starts) < LEAST_SHARE * least:
+        return None
+    # A stretch has enough equal words if this balance is no lower after it than before it.
+    balance = np.concatenate([[0], np.cumsum(np.where(equal, round(100 * (1 - LEAST_SHARE)), -round(100 * LEAST_SHARE)))])
+    lowest = np.minimum.accumulate(balance[starts])
+    first = starts[np.searchsorted(-lowest, -balance[starts + 1])]
+    sizes = starts + 1 - first
+    best = int(np.argmax(sizes))
+    return (int(first[best]), int(starts[best]) + 1) if sizes[best] >= least else None
 
 
 def overlaps(block: words.Words, index: SeedIndex) -> dict[int, dict]:
     """For each contaminated document of a block: the items found and the [start, end) word stretches they cover."""
     hashes = block.hashes()
-    at, to = index.hits(hashes)
-    document = np.searchsorted(block.first, at, side="right") - 1
-    # One comparison for each document, item and alignment, however many seeds hit there.
-    aligned = np.unique(np.stack([document, index.item[to], at - to]), axis=1) if len(at) else np.zeros((3, 0), np.int64)
     found: dict[int, dict] = {}
-    for d, item, shift in aligned.T.tolist():
+    for d, item, shift in index.alignments(block, hashes).T.tolist():
         start = max(int(block.first[d]), int(index.first[item]) + shift)
         end = min(int(block.first[d + 1]), int(index.first[item + 1]) + shift)
         least = min(LEAST_WORDS, index.items[item])
-        stretch = best_stretch(hashes[start:end] == index.hashes[start - shift : end - shift], least) if end > start else None
+        stretch = best_stretch(hashes[start:end] == index.hashes[start - shift : end - shift], least) if end - start >= least else None
         if stretch:
             at_document = found.setdefault(d, {"items": set(), "spans": set()})
             at_document["items"].add(index.ids[item])
@@ -137,7 +147,7 @@ def _parts(benchmark: DataFrame) -> Iterator[SeedIndex]:
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL").distinct().toLocalIterator():
         ids.append(row.item_id)
         texts.append(row.text)
-        size += row.text.count(" ") + 1
+        size += len(row.text.split())
         if size >= PART_WORDS:
             yield SeedIndex(pa.array(ids), pa.array(texts, pa.string()))
             ids, texts, size = [], [], 0
@@ -146,35 +156,33 @@ def _parts(benchmark: DataFrame) -> Iterator[SeedIndex]:
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per contaminated document and part of the benchmark.
+    """One row per contaminated document.
 
     Columns: doc_id, item_ids (the items found), spans (start and end word of
     each overlap, end exclusive).
     """
     spark = documents.sparkSession
-    schema = "doc_id long, item_ids array<long>, spans array<struct<start:long,end:long>>"
-
-    def search(index: SeedIndex) -> DataFrame:
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    columns = "item_ids array<long>, spans array<struct<start:long,end:long>>"
+    searched = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text", "CAST(array() AS array<long>) AS item_ids", "CAST(array() AS array<struct<start:long,end:long>>) AS spans")
+    for index in _parts(benchmark):
         sent = spark.sparkContext.broadcast(index)
 
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def task(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = []
+                items, spans = batch.column("item_ids").to_pylist(), batch.column("spans").to_pylist()
                 for first, block in words.blocks(pc.utf8_lower(batch.column("text"))):
-                    for d, found in sorted(overlaps(block, sent.value).items()):
-                        spans = [{"start": a, "end": b} for a, b in sorted(found["spans"])]
-                        rows.append((batch.column("doc_id")[first + d].as_py(), sorted(found["items"]), spans))
-                if rows:
-                    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-                    kinds = (pa.int64(), pa.list_(pa.int64()), span)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "item_ids", "spans"]
-                    )
-
-        return documents.select("doc_id", "text").mapInArrow(task, schema)
-
-    found = [search(index) for index in _parts(benchmark)]
-    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
+                    for d, found in overlaps(block, sent.value).items():
+                        items[first + d] = sorted({*items[first + d], *found["items"]}, key=lambda i: (i is None, i))
+                        known = {(s["start"], s["end"]) for s in spans[first + d]}
+                        spans[first + d] = [{"start": a, "end": b} for a, b in sorted(known | found["spans"])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("text"), pa.array(items, pa.list_(pa.int64())), pa.array(spans, span)],
+                    ["doc_id", "text", "item_ids", "spans"],
+                )
+
+        searched = searched.mapInArrow(task, f"doc_id long, text string, {columns}")
+    return searched.where("size(spans) > 0").drop("text")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

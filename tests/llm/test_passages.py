@@ -1,4 +1,5 @@
 import hashlib
+import random
 from itertools import combinations
 
 import pytest
@@ -53,6 +54,43 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, changed):
     assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 3, 4, 5, 6, 8, 9] and left.columns == docs.columns
 
 
+def _overlap_by_hand(text, item):
+    """The longest accepted stretch over all alignments, by trying every start and end."""
+    a, b, best = text.lower().split(), item.lower().split(), 0
+    least = min(13, len(b))
+    for shift in range(-len(b) + 1, len(a)):
+        equal = [0 <= k < len(a) and a[k] == w for k, w in enumerate(b, shift)]
+        for i in range(len(b)):
+            for j in range(i + least, len(b) + 1):
+                if equal[i] and equal[j - 1] and 5 * sum(equal[i:j]) >= 4 * (j - i):
+                    best = max(best, j - i)
+    return best
+
+
+def test_overlaps_equal_a_comparison_at_every_alignment(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PART_WORDS", 60)
+    rng = random.Random(4)
+    vocabulary = words(1, 40).split()
+    items = [" ".join(rng.choice(vocabulary) for _ in range(rng.randint(5, 30))) for _ in range(14)] + ["w " * 30, "x y " * 12, "x\ny\tz " * 9]
+    texts = []
+    for k in range(70):
+        item = rng.choice(items).split()
+        part = item[rng.randrange(3) : len(item) - rng.randrange(3)]
+        part = [w if rng.random() > 0.15 else "changed" for w in part]
+        texts.append(" ".join(rng.choices(vocabulary, k=9) + part + rng.choices(vocabulary, k=9)))
+    texts += ["w " * 3000, "x y " * 700, "", None]
+    rows = [(k if k else None, t) for k, t in enumerate(items)] + [(16, None), (3, items[3])]
+    found = decontamination.find_overlaps(documents(spark, texts), spark.createDataFrame(rows, "item_id long, text string")).collect()
+    assert len({r.doc_id for r in found}) == len(found)
+    got = {r.doc_id: (set(r.item_ids), max(s.end - s.start for s in r.spans)) for r in found}
+    expected = {}
+    for d, text in enumerate(texts):
+        sizes = {k or None: n for k, item in enumerate(items) if text and (n := _overlap_by_hand(text[:400], item))}
+        if sizes:
+            expected[d] = (set(sizes), max(sizes.values()))
+    assert got == expected
+
+
 def test_seeds_hit_every_accepted_overlap():
     for size in range(decontamination.SPAN, 26):
         masks = [sum(1 << p + k for p in seed) for seed in decontamination.SEEDS for k in range(size - seed[-1])]
