@@ -142,11 +142,10 @@ def near_links(prints: DataFrame, bucket_limit: int = BUCKET_LIMIT) -> DataFrame
     members = entries.join(spark.read.parquet(shared), keys)
     common = members.where(F.col("count") <= bucket_limit).groupBy(*keys).agg(F.collect_list("bits").alias("members"))
     large = members.where(F.col("count") > bucket_limit).select("bits", "t", "k")
-    split = None
-    for t, mask in enumerate(MASKS):
-        hidden = [p for p in range(64) if not mask >> p & 1]
-        part = _in_tables(large.where(F.col("t") == t), covering_masks(hidden, seed=2), "t2", "k2")
-        split = part if split is None else split.unionByName(part)
+    # Every table has second masks of its own, over the bits that its first mask hides.
+    hidden = [[p for p in range(64) if not mask >> p & 1] for mask in MASKS]
+    second = F.array(*(F.array(*(F.lit(_signed(m)) for m in covering_masks(bits, seed=2))) for bits in hidden))
+    split = large.select("*", F.posexplode(F.get(second, F.col("t"))).alias("t2", "mask")).withColumn("k2", F.col("bits").bitwiseAND(F.col("mask")))
     crowded = split.groupBy("t", "k", "t2", "k2").agg(F.collect_list("bits").alias("members")).where(F.size("members") > 1)
     links = F.pandas_udf(_links_of_bucket, "array<struct<a:bigint,b:bigint>>")
     groups = common.select("members").unionByName(crowded.select("members"))
