@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.jobs import read_table
-from cardledger.operators import damaged_cards, refunds
+from cardledger.jobs.changes import DEDUPE_TRANSACTIONS_SQL
+from cardledger.operators import damaged_cards, fraud_sources, refunds
 from cardledger.operators.changes import dedupe_transactions
 
 # Reference SQL: damaged numbers compared with every full number.
@@ -21,6 +22,19 @@ RESOLVE_DAMAGED_CARDS_SQL = (
     "CASE WHEN own > 0 THEN own ELSE every END AS candidates FROM c"
 )
 
+# Reference SQL: cards at each merchant in the two periods before their first fraud, and the sign test term by term.
+COMMON_FRAUD_MERCHANTS_SQL = (
+    f"WITH t AS (SELECT * FROM ({DEDUPE_TRANSACTIONS_SQL}) WHERE transaction_id IS NOT NULL AND card_number IS NOT NULL "
+    "AND merchant_id IS NOT NULL AND transaction_date IS NOT NULL), "
+    "f AS (SELECT card_number, min(transaction_date) AS f FROM t WHERE fraud_flag GROUP BY 1 "
+    "HAVING min(transaction_date) >= (SELECT min(transaction_date) FROM t) + INTERVAL 60 DAY), "
+    "v AS (SELECT merchant_id, t.card_number, bool_or(transaction_date >= f - INTERVAL 30 DAY) AS b, bool_or(transaction_date < f - INTERVAL 30 DAY) AS c "
+    "FROM t JOIN f ON t.card_number = f.card_number WHERE transaction_date < f AND transaction_date >= f - INTERVAL 60 DAY GROUP BY ALL), "
+    "m AS (SELECT merchant_id, COUNT(*) FILTER (WHERE b AND NOT c) AS x, COUNT(*) FILTER (WHERE c AND NOT b) AS y FROM v GROUP BY 1 HAVING x + y > 0), "
+    "p AS (SELECT *, (SELECT SUM(exp(lgamma(x + y + 1) - lgamma(k + 1) - lgamma(x + y - k + 1) - (x + y) * ln(2))) FROM range(x, x + y + 1) r(k)) AS p FROM m) "
+    "SELECT merchant_id, x AS cards_before, y AS cards_control, p AS p_value, p * COUNT(*) OVER () <= 0.05 AS suspicious FROM p"
+)
+
 
 def resolve_damaged_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full card number behind each spaced, cut or masked one, so that a card's totals can be brought together."""
@@ -30,3 +44,8 @@ def resolve_damaged_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase that each refund gives back, so that spending can be stated net of refunds."""
     return refunds.match_refunds(dedupe_transactions(read_table(spark, data_dir, "card_txn")))
+
+
+def common_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants that cards visited shortly before their first fraud, more often than chance explains."""
+    return fraud_sources.common_fraud_merchants(dedupe_transactions(read_table(spark, data_dir, "card_txn")))

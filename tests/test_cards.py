@@ -1,17 +1,20 @@
 """Damaged card numbers and refunds against plain comparisons."""
 
 import datetime as dt
+import math
 import random
 
 import pytest
 
 from cardledger.jobs import cards
-from cardledger.operators import damaged_cards, refunds
+from cardledger.operators import damaged_cards, fraud_sources, refunds
 from cardledger.operators.changes import dedupe_transactions
 from tests.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("job, sql", [(cards.resolve_damaged_cards, cards.RESOLVE_DAMAGED_CARDS_SQL)])
+@pytest.mark.parametrize("job, sql", [
+    (cards.resolve_damaged_cards, cards.RESOLVE_DAMAGED_CARDS_SQL), (cards.common_fraud_merchants, cards.COMMON_FRAUD_MERCHANTS_SQL),
+])
 def test_job_matches_sql(spark, sf01, job, sql):
     assert_matches_sql(job(spark, sf01), sf01, sql)
 
@@ -86,3 +89,27 @@ def test_refunds_of_the_transactions(spark, sf01):
         "transaction_id", "card_number", "merchant_id", "transaction_date", "transaction_amount", "lower(trim(transaction_type)) = 'refund'"
     ).collect()]
     assert {r.refund_id: tuple(r)[1:] for r in cards.match_refunds(spark, sf01).collect()} == _served_one_by_one(rows)
+
+
+def test_sign_test():
+    for throws in (1, 2, 7, 40, 301):
+        for heads in range(throws + 1):
+            exact = sum(math.comb(throws, k) for k in range(heads, throws + 1)) / 2**throws
+            assert fraud_sources.at_least(heads, throws) == pytest.approx(exact, rel=1e-10)
+    assert fraud_sources.at_least(500_000_000, 1_000_000_000) == pytest.approx(0.5, abs=1e-4)
+
+
+def test_only_the_merchant_that_leaked_cards_is_suspicious(spark):
+    """Visits and frauds made up for this test: forty cards were at one merchant within a month before their first fraud."""
+    rng = random.Random(2)
+    begin, rows = dt.datetime(2025, 1, 1), [(0, "first", "m0", dt.datetime(2025, 1, 1), False)]
+    for card in range(200):
+        fraud = begin + dt.timedelta(days=rng.randint(60, 300))
+        for _ in range(40):
+            rows.append((len(rows), f"c{card}", f"m{rng.randrange(30)}", fraud - dt.timedelta(days=rng.uniform(0.01, 59.9)), None))
+        rows.append((len(rows), f"c{card}", "shop", fraud, True))
+        if card < 40:
+            rows.append((len(rows), f"c{card}", "leak", fraud - dt.timedelta(days=rng.uniform(0.01, 29.9)), False))
+    df = spark.createDataFrame(rows, "transaction_id long, card_number string, merchant_id string, transaction_date timestamp_ntz, fraud_flag boolean")
+    found = fraud_sources.common_fraud_merchants(df).collect()
+    assert [r.merchant_id for r in found if r.suspicious] == ["leak"] and len(found) == 31
