@@ -23,21 +23,16 @@ from cardledger.functions.periods import month_label
 from cardledger.operators.changes import ID, distinct_changes
 from cardledger.sources.paths import path_exists
 from cardledger.streaming.changes import CHANGE_SCHEMA
-from cardledger.streaming.common import FILES_PER_BATCH, arrivals, run_until_caught_up
+from cardledger.streaming.common import FILES_PER_BATCH, arrivals, file_batch, filed_before, id_range, run_until_caught_up
 
-IDS_PER_FOLDER = 10_000_000
 KEYS = ["report", "month", "card_number"]
 REPORTS = ("all_report", "completed_report")
 
 _INDEX = "transaction_id long, month string, card_number string, amount decimal(18,2), status string, started timestamp_ntz, id_range long"
-_KNOWN = "transaction_id long, last struct<updated_at:timestamp_ntz,change_seq:long,status:string>, removed boolean, id_range long, batch long"
+_KNOWN = "transaction_id long, last struct<updated_at:timestamp_ntz,change_seq:long,status:string>, removed boolean"
 _SUMS = "report string, month string, card_number string, rows long, amounts long, total decimal(38,2)"
 
 
-def _id_range() -> Column:
-    return F.floor(F.col(ID) / IDS_PER_FOLDER).cast("long").alias("id_range")
-
-
 def _counted(report: str, removed: Column, status: Column) -> Column:
     """1 if a transaction in this state is a row of the report, else 0."""
     held = ~removed if report == "all_report" else ~removed & (status == "Completed")
@@ -56,7 +51,7 @@ def store_figures(start: DataFrame, path: str) -> None:
     """Store the figures of the current rows (one per transaction id) and the index that corrections need."""
     index = start.select(
         ID, month_label(F.col("transaction_date")).alias("month"), "card_number", F.col("transaction_amount").cast("decimal(18,2)").alias("amount"),
-        F.col("transaction_status").alias("status"), F.col("updated_at").alias("started"), _id_range(),
+        F.col("transaction_status").alias("status"), F.col("updated_at").alias("started"), id_range(F.col(ID)).alias("id_range"),
     )
     index.repartition("id_range", F.pmod(F.xxhash64(ID), F.lit(8))).write.partitionBy("id_range").parquet(f"{path}/index")
     stored = start.sparkSession.read.schema(_INDEX).parquet(f"{path}/index")
@@ -72,7 +67,7 @@ class CorrectFigures:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = distinct_changes(batch).withColumn("id_range", _id_range()).persist()
+        changes = distinct_changes(batch).withColumn("id_range", id_range(F.col(ID))).persist()
         try:
             # One value for each range of ids.
             ranges = [r.id_range for r in changes.select("id_range").distinct().collect()]
@@ -85,17 +80,12 @@ class CorrectFigures:
                 .groupBy(ID, "id_range", "month", "card_number", "amount", F.col("status").alias("first_status"))
                 .agg(F.max(told).alias("last"), F.max(F.upper(F.trim("op")) == "D").alias("removed"))
             )
-            folders = [p for r in ranges if path_exists(spark, p := f"{self.path}/known/id_range={r}")]
-            known = spark.createDataFrame([], _KNOWN)
-            if folders:
-                known = spark.read.schema(_KNOWN).option("basePath", f"{self.path}/known").parquet(*folders).where(F.col("batch") < batch_id)
+            known = filed_before(spark, f"{self.path}/known", _KNOWN, ranges, batch_id)
             before = known.groupBy(ID).agg(F.max("last").alias("old_last"), F.max("removed").alias("old_removed"))
             both = news.join(before, ID, "left").withColumns({
                 "last": F.greatest("last", "old_last"), "old_removed": F.coalesce("old_removed", F.lit(False)),
             }).withColumn("removed", F.col("removed") | F.col("old_removed")).persist()
-            both.select(ID, "last", "removed", "id_range", F.lit(batch_id).cast("long").alias("batch")).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("id_range", "batch").parquet(f"{self.path}/known")
+            file_batch(both.select(ID, "last", "removed", "id_range"), f"{self.path}/known", batch_id)
             changed = [
                 F.struct(
                     F.lit(r).alias("report"),

@@ -14,7 +14,7 @@ from cardledger import schema, session
 from tests import synth
 from cardledger.operators.changes import apply_change_feed
 from cardledger.operators.usage import month_card_totals, usage_measures
-from cardledger.streaming import alerts, changes, figures, ingest, lag, totals
+from cardledger.streaming import alerts, changes, common, figures, ingest, lag, overdue, totals
 from cardledger.streaming.changes import CHANGE_SCHEMA
 
 
@@ -137,7 +137,7 @@ def test_lag_monitor_counts_redeliveries_once(spark):
 
 def test_figures_follow_changes_in_any_batches(spark, rows, monkeypatch):
     """Changes made up at random arrive late, twice and in other batches; some batches run again."""
-    monkeypatch.setattr(figures, "IDS_PER_FOLDER", 40)
+    monkeypatch.setattr(common, "IDS_PER_FOLDER", 40)
     rng = random.Random(3)
     start = rows.where(F.month("transaction_date") > 10)
     ids = [r[0] for r in start.select("transaction_id").collect()]
@@ -158,3 +158,34 @@ def test_figures_follow_changes_in_any_batches(spark, rows, monkeypatch):
         for name, part in (("all_report", current), ("completed_report", current.where("transaction_status = 'Completed'")))
     ]
     assert _bag(figures.read_figures(spark, path)) == _bag(expected[0].unionByName(expected[1]))
+
+
+def test_overdue_transactions_are_reported_once(spark, monkeypatch):
+    """Transactions and changes made up at random, delivered hour by hour with replays, against every moment of each."""
+    monkeypatch.setattr(common, "IDS_PER_FOLDER", 7)
+    rng = random.Random(6)
+    day = dt.datetime(2025, 1, 1)
+    hours = [day + dt.timedelta(hours=12 * h) for h in range(60)]
+    rows = [(k, f"c{k}", rng.choice(hours[:40]), rng.choice([" pending", "Pending", "Completed", None]), None, rng.choice([None, *hours[:45]])) for k in range(40)]
+    rows = [(*r[:4], rng.choice([None, hours[3]]), r[5]) for r in rows]
+    feed = [(k, rng.randrange(42), rng.choice("UUUUUD"), rng.choice([None, "Pending", "Failed"]), None, None, rng.choice(hours[:20]), rng.choice(hours[:50])) for k in range(90)]
+    last, expected = max(max(r[5] for r in rows if r[5]), max(c[7] for c in feed)), {}
+    for key, card, date, status, started, created in rows:
+        changes_of = [c for c in feed if c[1] == key and (started is None or c[6] > started)]
+        due = max(date + dt.timedelta(days=7), created or dt.datetime.min)
+        for moment in sorted({due, *(c[7] for c in changes_of if c[7] > due)}):
+            known = sorted((c for c in changes_of if c[7] <= moment), key=lambda c: (c[6], c[0]))
+            now = [status, *(c[3] for c in known if c[3])][-1]
+            if moment <= last and (now or "").strip().lower() == "pending" and not any(c[2] == "D" for c in known):
+                expected[key] = (card, date, moment)
+                break
+    source = spark.createDataFrame(rows, overdue.TRANSACTION_COLUMNS)
+    arrivals = overdue.as_arrivals(source, spark.createDataFrame(feed + feed[::5], CHANGE_SCHEMA)).persist()
+    path, edges = session.new_run_dir(spark, "t_overdue"), [dt.datetime(1, 1, 1), *hours[9::10]]
+    for number, (low, high) in enumerate(zip([None, *edges], edges)):
+        due = F.col("arrival") <= F.lit(high).cast("timestamp_ntz")
+        part = arrivals.where(due if low is None else due & (F.col("arrival") > F.lit(low).cast("timestamp_ntz")))
+        for _ in range(1 + number % 2):
+            overdue.ReportOverdue(path)(part, number)
+    found = overdue.read_overdue(spark, path).collect()
+    assert {r.transaction_id: tuple(r)[1:] for r in found} == expected and len(found) == len(expected)
