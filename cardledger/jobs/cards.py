@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardledger.jobs import read_table
-from cardledger.jobs.changes import DEDUPE_TRANSACTIONS_SQL
-from cardledger.operators import damaged_cards, fraud_sources, refunds
+from cardledger import session
+from cardledger.functions.periods import Period, in_period
+from cardledger.jobs import DEFAULT_AS_OF, MONEY_SCALE, read_table
+from cardledger.jobs.changes import DEDUPE_TRANSACTIONS_SQL, UPSERT_EXTRACT_INTO_WAREHOUSE_SQL, upsert_extract_into_warehouse
+from cardledger.operators import damaged_cards, fraud_sources, level_shifts, refunds
 from cardledger.operators.changes import dedupe_transactions
+from cardledger.sources import card_index
 
 # Reference SQL: damaged numbers compared with every full number.
 RESOLVE_DAMAGED_CARDS_SQL = (
@@ -35,6 +41,13 @@ COMMON_FRAUD_MERCHANTS_SQL = (
     "SELECT merchant_id, x AS cards_before, y AS cards_control, p AS p_value, p * COUNT(*) OVER () <= 0.05 AS suspicious FROM p"
 )
 
+# Reference SQL: every row of the merged table whose card had its first fraud in December 2024.
+CARD_HISTORY_LOOKUP_SQL = (
+    f"WITH w AS ({UPSERT_EXTRACT_INTO_WAREHOUSE_SQL}), "
+    "f AS (SELECT card_id FROM w WHERE fraud_flag GROUP BY card_id HAVING date_trunc('month', min(transaction_date)) = DATE '2024-12-01') "
+    "SELECT w.* FROM w SEMI JOIN f ON w.card_id = f.card_id"
+)
+
 
 def resolve_damaged_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full card number behind each spaced, cut or masked one, so that a card's totals can be brought together."""
@@ -49,3 +62,21 @@ def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants that cards visited shortly before their first fraud, more often than chance explains."""
     return fraud_sources.common_fraud_merchants(dedupe_transactions(read_table(spark, data_dir, "card_txn")))
+
+
+def merchant_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels of every merchant's daily card turnover."""
+    return level_shifts.merchant_level_shifts(dedupe_transactions(read_table(spark, data_dir, "card_txn")), MONEY_SCALE)
+
+
+def card_history_lookup(spark: SparkSession, data_dir: str, card_ids: list[str] | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The complete history of the given cards from the merged table; by default of those with their first fraud in the month before ``as_of``."""
+    table = upsert_extract_into_warehouse(spark, data_dir)
+    path = session.new_run_dir(spark, "transactions-by-card")
+    card_index.file_by_card(table, path)
+    if card_ids is None:
+        first = table.where("fraud_flag").groupBy("card_id").agg(F.min("transaction_date").alias("first"))
+        cards = first.where(in_period(F.col("first"), Period.before(as_of)))
+    else:
+        cards = spark.createDataFrame([(c,) for c in card_ids], "card_id string")
+    return card_index.card_history(spark, path, cards)

@@ -4,16 +4,19 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
 from cardledger.jobs import cards
-from cardledger.operators import damaged_cards, fraud_sources, refunds
+from cardledger.operators import damaged_cards, fraud_sources, level_shifts, refunds
 from cardledger.operators.changes import dedupe_transactions
+from cardledger.sources import card_index
 from tests.compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("job, sql", [
     (cards.resolve_damaged_cards, cards.RESOLVE_DAMAGED_CARDS_SQL), (cards.common_fraud_merchants, cards.COMMON_FRAUD_MERCHANTS_SQL),
+    (cards.card_history_lookup, cards.CARD_HISTORY_LOOKUP_SQL),
 ])
 def test_job_matches_sql(spark, sf01, job, sql):
     assert_matches_sql(job(spark, sf01), sf01, sql)
@@ -113,3 +116,54 @@ def test_only_the_merchant_that_leaked_cards_is_suspicious(spark):
     df = spark.createDataFrame(rows, "transaction_id long, card_number string, merchant_id string, transaction_date timestamp_ntz, fraud_flag boolean")
     found = fraud_sources.common_fraud_merchants(df).collect()
     assert [r.merchant_id for r in found if r.suspicious] == ["leak"] and len(found) == 31
+
+
+def _cheapest(values, least):
+    """Least cost over all cuttings, tried one by one."""
+    price = 4 * math.log(len(values)) * np.var(values)
+    spread = lambda a, b: float(np.var(values[a:b])) * (b - a)
+    best = {0: 0.0}
+    for b in range(least, len(values) + 1):
+        best[b] = min((best[a] + spread(a, b) + price * (a > 0) for a in best if b - a >= least), default=math.inf)
+    return best[len(values)]
+
+
+def test_levels_cost_least():
+    rng = np.random.default_rng(3)
+    for n in (1, 5, 9, 10, 40, 90):
+        for _ in range(15):
+            values = rng.normal(0, 1, n) + np.repeat(rng.normal(0, 3, 9), 10)[:n]
+            levels = level_shifts.cut_levels(values, 5)
+            assert [a for a, _, _ in levels] + [n] == [0] + [b + 1 for _, b, _ in levels]
+            assert all(b - a >= 4 for a, b, _ in levels) or n < 10
+            cost = sum(((values[a : b + 1] - m) ** 2).sum() for a, b, m in levels) + 4 * math.log(n) * np.var(values) * (len(levels) - 1)
+            assert cost == pytest.approx(_cheapest(values, 5) if n >= 10 else np.var(values) * n)
+    assert len(level_shifts.cut_levels(np.ones(100))) == 1
+
+
+def test_planted_shifts_are_found(spark):
+    """Turnover made up for this test: one merchant doubles after 100 days, one stays, one has a single row."""
+    rng, begin = random.Random(1), dt.datetime(2025, 1, 1)
+    rows = [(2 * d + k, m, begin + dt.timedelta(days=d, hours=5), 100.0 * (1 + (k and d >= 100)) + rng.uniform(-9, 9)) for d in range(200) for k, m in enumerate("ab")]
+    rows += [(900, "c", begin, 5.0), (901, "c", begin, None), (None, "a", begin, 1e6), (902, None, begin, 1e6), (903, "b", None, 1e6)]
+    df = spark.createDataFrame(rows, "transaction_id long, merchant_id string, transaction_date timestamp_ntz, transaction_amount double")
+    found = sorted(tuple(r) for r in level_shifts.merchant_level_shifts(df, 2).collect())
+    day = lambda d: (begin + dt.timedelta(days=d)).date()
+    assert [r[:3] for r in found] == [("a", day(0), day(199)), ("b", day(0), day(99)), ("b", day(100), day(199)), ("c", day(0), day(199))]
+    assert found[2][3] == pytest.approx(200, abs=2) and found[3][3] == 5 / 200
+
+
+def test_lookup_reads_only_the_folders_of_its_cards(spark, sf01, tmp_path, monkeypatch):
+    table = spark.read.parquet(f"{sf01}/txn_warehouse.parquet")
+    card_index.file_by_card(table, str(tmp_path / "cards"), folders=16)
+    some = [r.card_id for r in table.where("card_id IS NOT NULL").select("card_id").distinct().orderBy("card_id").limit(3).collect()]
+    asked = spark.createDataFrame([(c,) for c in [*some, some[0], "unknown", None]], "card_id string")
+    expected = table.where(table.card_id.isin(some))
+    for most in (1000, 2):
+        monkeypatch.setattr(card_index, "MOST_FILTERED", most)
+        found = card_index.card_history(spark, str(tmp_path / "cards"), asked, folders=16)
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [folder" in plan and ("PushedFilters: [In(card_id" in plan or most == 2)
+    none = spark.createDataFrame([], "card_id string")
+    assert card_index.card_history(spark, str(tmp_path / "cards"), none, folders=16).isEmpty()
