@@ -59,8 +59,9 @@ def upsert(extract: DataFrame, warehouse: DataFrame) -> DataFrame:
     ex = dedupe_transactions(extract)
     versions = Window.partitionBy(ID)
     latest_first = [F.col("updated_at").desc_nulls_last(), *(F.col(c).desc_nulls_last() for c in schema.TABLE_COLUMNS if c not in (ID, "updated_at"))]
+    # Dealt by id once: the grouping of copies, the windows and the join all find their rows together.
     wh = (
-        warehouse.groupBy(*schema.TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+        warehouse.repartition(ID).groupBy(*schema.TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("_version", F.row_number().over(versions.orderBy(*latest_first)))
         .withColumn("_versions", F.count(F.lit(1)).over(versions))
         .withColumn("_held", F.collect_set(F.struct("year", "month")).over(versions))

@@ -9,6 +9,7 @@ by position.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from cardledger.sources.files import WriteResult, counting, resolve_mode, write_
 UNFINISHED = "cardledger.unfinished_rewrite"
 # What Spark calls the folder of a NULL partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Catalog statements in flight while partitions are switched.
+STATEMENTS_AT_ONCE = 8
 
 
 def qualified(db: str, table: str) -> str:
@@ -179,12 +182,22 @@ def finish_rewrite(spark: SparkSession, name: str) -> None:
     folder = properties.get(UNFINISHED)
     if folder is None:
         return
+    held = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added, moved = [], []
     for year, month in partition_values(spark.read.parquet(f"{folder}/partitions")):
         keys = {"year": year, "month": month}
         spec = ", ".join(f"{k}={'NULL' if v is None else v}" for k, v in keys.items())
         path = "/".join(f"{k}={NULL_FOLDER if v is None else v}" for k, v in keys.items())
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
-        spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{folder}/rows/{path}'")
+        place = f"LOCATION '{folder}/rows/{path}'"
+        if path in held:
+            moved.append(f"ALTER TABLE {name} PARTITION ({spec}) SET {place}")
+        else:
+            added.append(f"PARTITION ({spec}) {place}")
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    # Each statement waits for the catalog, so several are sent at a time.
+    with ThreadPoolExecutor(STATEMENTS_AT_ONCE) as pool:
+        list(pool.map(spark.sql, moved))
     spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{UNFINISHED}')")
 
 
