@@ -73,8 +73,9 @@ def merchant_level_shifts(current: DataFrame, money_scale: int | None = None) ->
     span = days.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     first, last = span.select("first").scalar(), span.select("last").scalar()
     series = days.select("merchant_id", "total", F.datediff("day", first).alias("at")).groupBy("merchant_id").agg(F.collect_list(F.struct("at", "total")).alias("days"))
-    # Spread merchants again: the work is per merchant, not per row.
-    levels = series.select("merchant_id", F.explode(_levels("days.at", "days.total", F.datediff(last, first) + 1)).alias("level"))
+    # The series are small but take long to cut, so they are spread over all tasks whatever their size.
+    tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = series.repartition(tasks).select("merchant_id", F.explode(_levels("days.at", "days.total", F.datediff(last, first) + 1)).alias("level"))
     return levels.select(
         "merchant_id", F.date_add(first, F.col("level.first")).alias("starts_on"), F.date_add(first, F.col("level.last")).alias("ends_on"),
         F.col("level.mean").alias("mean_daily_total"),
