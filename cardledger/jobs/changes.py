@@ -11,7 +11,7 @@ from cardledger.jobs.sqltext import REPORT_REST, SOURCE_LIST, TABLE_LIST, averag
 from cardledger.operators import changes
 from cardledger.operators.analytics import report_month_counts
 from cardledger.operators.filters import filter_months
-from cardledger.plans import audit, month_end
+from cardledger.plans import audit, month_end, reports
 from cardledger.sources import tables
 from cardledger.sources.files import read_partitioned
 
@@ -182,17 +182,11 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.apply_change_feed(_start(spark, data_dir), feed, changes.current_versions(source))
 
 
-def _restate(spark: SparkSession, data_dir: str, layout: month_end.Layout) -> DataFrame:
-    """Rewrite both reports of the months that the change feed alters; returns these months with their counts."""
-    start = _start(spark, data_dir)
+def _changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows with the change feed applied and their values before it, stored: rows move by id once for all later steps."""
     feed = read_table(spark, data_dir, "card_txn_changes")
     versions = changes.current_versions(read_table(spark, data_dir, "card_txn"))
-    # One row per month.
-    months = session.stored(changes.changed_months(start, feed, versions), "changed-months")
-    listed = [m for m in tables.partition_values(months) if None not in m]
-    current = changes.apply_change_feed(start, feed, versions)
-    month_end.rewrite_reports(session.stored(filter_months(current, listed), "restated-rows"), layout, listed, MONEY_SCALE)
-    return months
+    return session.stored(changes.fold_changes(_start(spark, data_dir), feed, versions), "changed-rows")
 
 
 def restate_months_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +195,16 @@ def restate_months_after_changes(spark: SparkSession, data_dir: str) -> DataFram
     Both reports of every listed month are written again from the current
     rows, replacing only those months.
     """
-    return _restate(spark, data_dir, month_end.Layout("", "", session.new_run_dir(spark, "restated_reports")))
+    start = _start(spark, data_dir)
+    feed = read_table(spark, data_dir, "card_txn_changes")
+    versions = changes.current_versions(read_table(spark, data_dir, "card_txn"))
+    # One row per month.
+    months = session.stored(changes.changed_months(start, feed, versions), "changed-months")
+    listed = [m for m in tables.partition_values(months) if None not in m]
+    current = changes.apply_change_feed(start, feed, versions)
+    layout = month_end.Layout("", "", session.new_run_dir(spark, "restated_reports"))
+    month_end.rewrite_reports(session.stored(filter_months(current, listed), "restated-rows"), layout, listed, MONEY_SCALE)
+    return months
 
 
 def restate_reports_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,9 +213,20 @@ def restate_reports_written(spark: SparkSession, data_dir: str) -> DataFrame:
     ``report`` names the report that a row belongs to.
     """
     layout = month_end.Layout("", "", session.new_run_dir(spark, "restated_reports"))
-    before = session.stored(_start(spark, data_dir), "reported-rows")
-    month_end.rewrite_reports(before, layout, tables.partition_values(report_month_counts(before)), MONEY_SCALE)
-    months = tables.partition_filter(_restate(spark, data_dir, layout))
+    folded = _changed_rows(spark, data_dir)
+    # The feed changes no dates and no amounts, so the rows are brought to their cards and months once for both states.
+    left = ~F.col("_removed")
+    sets = {
+        "every_before": F.lit(True), "completed_before": F.col("_old_transaction_status") == "Completed",
+        "every": left, "completed": left & (F.col("transaction_status") == "Completed"),
+    }
+    rows = reports.with_figures(folded, sets, MONEY_SCALE)
+    old = {c: F.col(f"_old_{c}") for c in (*changes.CHANGED_FIELDS, "updated_at")}
+    before = rows.withColumns({**old, "every": F.col("every_before"), "completed": F.col("completed_before")})
+    month_end.write_reports(before, layout, tables.partition_values(report_month_counts(before)))
+    listed = [m for m in tables.partition_values(changes.months_of_changed(folded)) if None not in m]
+    month_end.write_reports(rows.where(left), layout, listed)
+    months = tables.partition_filter(listed)
     held = [
         read_partitioned(spark, path, schema.report_schema()).where(months).select(F.lit(report).alias("report"), *schema.REPORT_COLUMNS)
         for report, path in (("all_report", layout.all_path), ("completed_report", layout.completed_path))

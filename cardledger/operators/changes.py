@@ -124,7 +124,7 @@ def fold_changes(
     the start rows once. ``versions`` (id, updated_at of the start rows) may
     be given when it is cheaper to compute than a projection of ``start``.
     ``keys`` names what identifies a row of both tables, if more than the id does.
-    ``_old_<field>`` keeps the start values of the changed fields.
+    ``_old_<field>`` keeps the start values of the changed fields and of updated_at.
     """
     ch = distinct_changes(changes, keys).select(
         *keys, F.upper(F.trim("op")).alias("op"), *CHANGED_FIELDS, "updated_at", "change_seq"
@@ -149,7 +149,7 @@ def fold_changes(
             for c in schema.SOURCE_COLUMNS
         ],
         F.coalesce(F.col("_removed"), F.lit(False)).alias("_removed"),
-        *[F.col(f).alias(f"_old_{f}") for f in CHANGED_FIELDS],
+        *[F.col(f).alias(f"_old_{f}") for f in (*CHANGED_FIELDS, "updated_at")],
     )
 
 
@@ -170,7 +170,11 @@ def changed_months(start: DataFrame, changes: DataFrame, versions: DataFrame | N
     A transaction changes when removed or when status or a flag differs
     (NULL equals NULL); a new updated_at alone does not count.
     """
-    folded = fold_changes(start, changes, versions)
+    return months_of_changed(fold_changes(start, changes, versions))
+
+
+def months_of_changed(folded: DataFrame) -> DataFrame:
+    """:func:`changed_months` from rows that :func:`fold_changes` returned."""
     differs = F.lit(False)
     for c in CHANGED_FIELDS:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))

@@ -9,7 +9,7 @@ partial sums in, and the average is that total over the number of amounts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger import session
@@ -18,6 +18,8 @@ from cardledger.operators.ordering import with_position
 
 AMOUNT = "transaction_amount"
 ID = "transaction_id"
+# A group with more rows is spread over several tasks.
+LARGE_GROUP = 200_000
 
 
 def money_total(amount: Column, money_scale: int | None) -> Column:
@@ -72,6 +74,38 @@ def attach_card_usage(
     return joined.select(*keys, *rest, "total_spent", "transaction_count", "avg_transaction_amount")
 
 
+def attach_usage_of_sets(
+    df: DataFrame, keys: list[str], sets: dict[str, Column], money_scale: int | None = None, large_group: int = LARGE_GROUP
+) -> DataFrame:
+    """Every row with its group's figures over several sets of rows, arranged by ``keys``.
+
+    ``sets`` names a column for each condition; the column is a struct of the figures over the
+    group's rows that meet it, or NULL if the last key, the card, is. The rows move once for all sets,
+    ordered by the keys, so a later write by the first keys needs no other shuffle. Groups of
+    more than ``large_group`` rows are split over tasks; their figures are aggregated and
+    broadcast, at most one for every ``large_group`` rows. ``df`` is read twice.
+    """
+    def figures(over=lambda c: c) -> list[Column]:
+        found = []
+        for name, held in sets.items():
+            amount = F.when(held, F.col(AMOUNT))
+            total = over(F.sum(amount if money_scale is None else amount.cast(f"decimal(18,{money_scale})"))).cast("double")
+            mean = over(F.avg(amount)) if money_scale is None else F.try_divide(total, over(F.count(amount)))
+            count = over(F.count(F.when(held, F.col(ID))))
+            found.append(F.struct(total.alias("total_spent"), count.alias("transaction_count"), mean.alias("avg_transaction_amount")).alias(name))
+        return found
+
+    card = keys[-1]
+    sizes = df.where(F.col(card).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *figures())
+    large = sizes.where(F.col("_rows") > large_group).select(*keys, "_rows", F.struct(*sets).alias("_large"))
+    # Rows without a card get no figures and are spread too.
+    parts = F.when(F.col(card).isNull(), F.lit(1024)).otherwise(F.ceil(F.coalesce("_rows", F.lit(1)) / large_group))
+    dealt = df.join(F.broadcast(large), keys, "left").withColumn("_part", F.pmod(F.xxhash64(ID), parts)).drop("_rows")
+    group = Window.partitionBy(*keys, "_part")
+    within = dealt.repartitionByRange(*keys, "_part").select("*", *figures(lambda c: c.over(group)))
+    return within.select(*df.columns, *[F.when(F.col(card).isNotNull(), F.coalesce(f"_large.{s}", s)).alias(s) for s in sets])
+
+
 def month_card_totals(df: DataFrame, money_scale: int | None = None) -> DataFrame:
     """Per 'yyyy-MM' month and card: total_transactions, total_spent, avg_transaction_amount.
 

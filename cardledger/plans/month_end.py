@@ -95,14 +95,23 @@ def month_end_run(
 def rewrite_reports(rows: DataFrame, layout: Layout, months: list[tuple[int, int]], money_scale: int | None = None) -> None:
     """Replace both reports of the listed months in their folders; other months stay as they are.
 
-    A month that has no rows left for a report loses the report's old rows.
+    A month that has no rows left for a report loses the report's old rows. ``rows`` are read twice.
+    """
+    sets = {"every": F.lit(True), "completed": F.col("transaction_status") == "Completed"}
+    write_reports(reports.with_figures(filter_months(rows, months), sets, money_scale), layout, months)
+
+
+def write_reports(rows: DataFrame, layout: Layout, months: list[tuple[int, int]]) -> None:
+    """:func:`rewrite_reports` from rows that :func:`reports.with_figures` stored, with the figures of both reports.
+
+    Stored in the order of their months, they are written without another shuffle.
     """
     spark = rows.sparkSession
     counts = {(r["year"], r["month"]): r for r in report_month_counts(filter_months(rows, months)).collect()}
     for completed, path, held in ((True, layout.completed_path, "completed_rows"), (False, layout.all_path, "all_rows")):
         filled = [m for m in months if m in counts and counts[m][held] > 0]
         if filled:
-            write_partitioned(reports.reports_for_periods(rows, filled, completed, money_scale), path, rebalance=True)
+            write_partitioned(reports.report_from_figures(rows, filled, completed), path)
         clear_periods(spark, path, [m for m in months if m not in filled])
 
 

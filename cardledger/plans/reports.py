@@ -9,7 +9,7 @@ that leaves the secure zone should go through :func:`mask_report`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger import schema, session
@@ -23,7 +23,7 @@ from cardledger.operators.filters import (
     stamp_period,
 )
 from cardledger.operators.ordering import with_position
-from cardledger.operators.usage import attach_card_usage, card_usage
+from cardledger.operators.usage import attach_card_usage, attach_usage_of_sets, card_usage
 
 
 def _source_columns(df: DataFrame) -> DataFrame:
@@ -110,3 +110,16 @@ def reports_for_periods(
     keys = ["year", "month", "card_number"]
     figures = session.stored(card_usage(rows, keys, money_scale).where(F.col("card_number").isNotNull()), "card-usage")
     return rows.join(figures, on=keys, how="left").select(*schema.REPORT_COLUMNS)
+
+
+def with_figures(df: DataFrame, sets: dict[str, Column], money_scale: int | None = None) -> DataFrame:
+    """The dated rows stored in the order of their months, with the card's figures of the month over each set of rows."""
+    dated = derive_year_month(df.where(F.col("transaction_date").isNotNull()))
+    return session.stored(attach_usage_of_sets(dated, ["year", "month", "card_number"], sets, money_scale), "report-rows")
+
+
+def report_from_figures(df: DataFrame, periods: list[tuple[int, int]], completed: bool) -> DataFrame:
+    """Either report for several periods from rows that carry the figures of both, as ``completed`` and ``every``."""
+    rows = filter_months(df, periods)
+    rows = filter_completed(rows) if completed else normalize_status(rows)
+    return rows.select("*", "completed.*" if completed else "every.*").select(*schema.REPORT_COLUMNS)

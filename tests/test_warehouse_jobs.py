@@ -11,7 +11,7 @@ from cardledger import schema, session
 from cardledger.functions.periods import Period
 from cardledger.jobs import analytics, changes, warehouse
 from cardledger.operators import tokens, usage
-from cardledger.plans import maintenance, month_end
+from cardledger.plans import maintenance, month_end, reports
 from cardledger.sources import tables
 from tests import synth
 from tests.compare import assert_matches_sql
@@ -137,3 +137,31 @@ def test_tokens_keep_card_figures_and_hide_numbers(spark, sf01):
     assert by_token == expected
     with pytest.raises(ValueError):
         tokens.tokenize_card_numbers(df, b"short")
+
+
+def test_both_reports_are_written_from_rows_shuffled_once(spark, rows):
+    sets = {"every": F.lit(True), "completed": F.col("transaction_status") == "Completed"}
+    stored = reports.with_figures(rows, sets, 2)
+    for completed in (True, False):
+        report = reports.report_from_figures(stored, [(2024, 10), (2024, 11)], completed)
+        assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+        expected = reports.reports_for_periods(rows, [(2024, 10), (2024, 11)], completed, 2)
+        assert sorted(map(repr, report.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_figures_of_large_groups_spread_over_tasks(spark):
+    card = "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id % 5 > 0 THEN string(id % 50) END AS card_number"
+    df = spark.range(3000).selectExpr("id % 2 AS month", card, "id AS transaction_id", "id / 4D AS transaction_amount")
+    odd = F.col("transaction_id") % 7 == 1
+    got = usage.attach_usage_of_sets(df, ["month", "card_number"], {"every": F.lit(True), "odd": odd}, 2, large_group=100)
+    for name, part in (("every", df), ("odd", df.where(odd))):
+        expected = usage.card_usage(part.where("card_number IS NOT NULL"), ["month", "card_number"], 2)
+        found = got.where("card_number IS NOT NULL").select("month", "card_number", f"{name}.total_spent", f"{name}.transaction_count", f"{name}.avg_transaction_amount")
+        assert set(expected.collect()) <= set(found.collect())
+    assert got.count() == 3000 and got.where("card_number IS NULL AND (every IS NOT NULL OR odd IS NOT NULL)").isEmpty()
+    # So small partitions would be joined again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert got.where("card_number = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
