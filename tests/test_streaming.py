@@ -189,3 +189,15 @@ def test_overdue_transactions_are_reported_once(spark, monkeypatch):
             overdue.ReportOverdue(path)(part, number)
     found = overdue.read_overdue(spark, path).collect()
     assert {r.transaction_id: tuple(r)[1:] for r in found} == expected and len(found) == len(expected)
+
+
+def test_change_log_has_one_small_file_for_each_bucket(spark, rows):
+    base = session.new_run_dir(spark, "log_files")
+    table, snapshot = changes.prepare_current_table(spark, rows.select(*schema.SOURCE_COLUMNS), session.unique_name("c"), base)
+    feed = rows.select(
+        F.col("transaction_id").alias("change_seq"), "transaction_id", F.lit("U").alias("op"), "transaction_status", "fraud_flag", "fraud_alert_sent",
+        F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz").alias("updated_at"), F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz").alias("received_at"),
+    )
+    changes.ApplyChanges(table, snapshot, f"{base}/log")(feed.repartition(6), 0)
+    folders = [f.rsplit("/", 1)[0] for f in spark.read.parquet(f"{base}/log").inputFiles()]
+    assert folders and len(folders) == len(set(folders))
