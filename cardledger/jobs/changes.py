@@ -10,7 +10,6 @@ from cardledger.jobs import MONEY_SCALE, read_table
 from cardledger.jobs.sqltext import REPORT_REST, SOURCE_LIST, TABLE_LIST, average, qualified_list, total
 from cardledger.operators import changes
 from cardledger.operators.analytics import report_month_counts
-from cardledger.operators.filters import filter_months
 from cardledger.plans import audit, month_end, reports
 from cardledger.sources import tables
 from cardledger.sources.files import read_partitioned
@@ -195,15 +194,12 @@ def restate_months_after_changes(spark: SparkSession, data_dir: str) -> DataFram
     Both reports of every listed month are written again from the current
     rows, replacing only those months.
     """
-    start = _start(spark, data_dir)
-    feed = read_table(spark, data_dir, "card_txn_changes")
-    versions = changes.current_versions(read_table(spark, data_dir, "card_txn"))
+    folded = _changed_rows(spark, data_dir)
     # One row per month.
-    months = session.stored(changes.changed_months(start, feed, versions), "changed-months")
+    months = session.stored(changes.months_of_changed(folded), "changed-months")
     listed = [m for m in tables.partition_values(months) if None not in m]
-    current = changes.apply_change_feed(start, feed, versions)
     layout = month_end.Layout("", "", session.new_run_dir(spark, "restated_reports"))
-    month_end.rewrite_reports(session.stored(filter_months(current, listed), "restated-rows"), layout, listed, MONEY_SCALE)
+    month_end.rewrite_reports(folded.where("NOT _removed").select(*schema.SOURCE_COLUMNS), layout, listed, MONEY_SCALE)
     return months
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardledger import schema, session
 from cardledger.functions.periods import Period
 from cardledger.jobs import analytics, changes, warehouse
+from cardledger.operators import changes as change_operators
 from cardledger.operators import tokens, usage
 from cardledger.plans import maintenance, month_end, reports
 from cardledger.sources import tables
@@ -165,3 +166,11 @@ def test_figures_of_large_groups_spread_over_tasks(spark):
         assert got.where("card_number = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_changes_are_folded_once_for_months_and_reports(spark, sf001, monkeypatch):
+    folds = []
+    fold = change_operators.fold_changes
+    monkeypatch.setattr(change_operators, "fold_changes", lambda *args: folds.append(1) or fold(*args))
+    assert changes.restate_months_after_changes(spark, sf001).count() > 0
+    assert len(folds) == 1
