@@ -1,9 +1,13 @@
 """Card clusters against a union-find, fraud model quality, segments shape."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from cardledger.jobs import models
-from cardledger.operators import graph
+from cardledger.operators import graph, ml
+from tests import synth
 
 
 def _union_find(rows):
@@ -122,3 +126,18 @@ def test_segments_are_nearest_centroid_assignments(spark, sf01):
     dist = np.stack([((z - centres[k]) ** 2).sum(axis=1) for k in keys], axis=1)
     nearest = np.array(keys)[dist.argmin(axis=1)]
     assert (nearest == labels).mean() >= 0.98
+
+
+def test_training_reads_only_its_inputs_in_few_tasks(spark, monkeypatch):
+    given = []
+
+    class Recorder:
+        def fit(self, train):
+            given.append((set(train.columns), train.rdd.getNumPartitions()))
+            raise InterruptedError
+
+    monkeypatch.setattr(ml, "fraud_pipeline", Recorder)
+    rows = synth.synth_transactions(spark, 2024, (11, 12), 60, seed=9, n_cards=6).withColumn("fraud_flag", F.col("transaction_id") % 5 == 0)
+    with pytest.raises(InterruptedError):
+        ml.train_fraud_model(rows.repartition(100), dt.datetime(2024, 12, 1), "never written")
+    assert given == [({"label", "transaction_date", *ml.NUMERIC, *(f"c_{c}" for c in ml.CATEGORICAL)}, spark.sparkContext.defaultParallelism)]
