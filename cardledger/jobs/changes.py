@@ -178,14 +178,13 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     # The current rows hold exactly the source's non-NULL ids, so the id column alone finds unknown changes.
     known = source.where(F.col("transaction_id").isNotNull()).select("transaction_id")
     changes.unknown_changes(known, feed).write.mode("overwrite").parquet(session.new_run_dir(spark, "unknown_changes"))
-    return changes.apply_change_feed(_start(spark, data_dir), feed, changes.current_versions(source))
+    return changes.apply_change_feed(_start(spark, data_dir), feed)
 
 
 def _changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows with the change feed applied and their values before it, stored: rows move by id once for all later steps."""
     feed = read_table(spark, data_dir, "card_txn_changes")
-    versions = changes.current_versions(read_table(spark, data_dir, "card_txn"))
-    return session.stored(changes.fold_changes(_start(spark, data_dir), feed, versions), "changed-rows")
+    return session.stored(changes.fold_changes(_start(spark, data_dir), feed), "changed-rows")
 
 
 def restate_months_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:

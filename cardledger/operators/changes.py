@@ -94,69 +94,50 @@ def affected_partitions(merged: DataFrame) -> DataFrame:
     return landing.unionByName(leaving).distinct()
 
 
-def distinct_changes(changes: DataFrame, keys: tuple[str, ...] = (ID,)) -> DataFrame:
-    """The change feed with identical re-deliveries once (a change is identified by ``change_seq``), per key if there are several."""
-    return changes.dropDuplicates([*(k for k in keys if k != ID), "change_seq"])
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """The change feed with identical re-deliveries once (a change is identified by ``change_seq``)."""
+    return changes.dropDuplicates(["change_seq"])
 
 
-def current_versions(source: DataFrame) -> DataFrame:
-    """Each id's current ``updated_at``, as :func:`dedupe_transactions` would keep it.
-
-    The kept row has the greatest updated_at (NULL only if all are NULL), so
-    a column-pruned max per id gives the same value without the full rows.
-    """
-    return source.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.max("updated_at").alias("updated_at"))
-
-
-def fold_changes(
-    start: DataFrame, changes: DataFrame, versions: DataFrame | None = None, keys: tuple[str, ...] = (ID,)
-) -> DataFrame:
+def fold_changes(start: DataFrame, changes: DataFrame, known_at: str | None = None) -> DataFrame:
     """Apply changes to current rows; returns the rows, ``_removed`` and the old changed fields.
 
-    Per id, changes are taken in (updated_at, change_seq) order, whatever their
+    Per row, changes are taken in (updated_at, change_seq) order, whatever their
     arrival. A change no later than the start row is stale and ignored (none is
     if the row's updated_at is NULL); all others apply, those with equal
     updated_at too. The fold reduces to sets: a 'D' among the applied changes
     removes the row; otherwise each field takes the value of the last applied
     change that gives one, and updated_at the last applied change's.
 
-    Only the narrow change rows are grouped; the per-id result is joined to
-    the start rows once. ``versions`` (id, updated_at of the start rows) may
-    be given when it is cheaper to compute than a projection of ``start``.
-    ``keys`` names what identifies a row of both tables, if more than the id does.
+    The narrow changes are gathered by id, each once, and brought to the start rows, which
+    stay where they are if they already lie by id. ``known_at`` names a column of ``start``: changes
+    received after that time don't count. Further columns of ``start`` are kept, first.
     ``_old_<field>`` keeps the start values of the changed fields and of updated_at.
     """
-    ch = distinct_changes(changes, keys).select(
-        *keys, F.upper(F.trim("op")).alias("op"), *CHANGED_FIELDS, "updated_at", "change_seq"
-    )
-    base = (versions if versions is not None else start.select(*keys, "updated_at")).select(
-        *keys, F.col("updated_at").alias("_start_updated")
-    )
-    applied = ch.join(base, [*keys], "inner").where(_newer(F.col("updated_at"), F.col("_start_updated")))
-    order = F.struct("updated_at", "change_seq")
-    folded = applied.groupBy(*keys).agg(
-        F.max(F.col("op") == "D").alias("_removed"),
-        F.max("updated_at").alias("_updated"),
-        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), order)).alias(f"_new_{f}") for f in CHANGED_FIELDS],
-    )
-    others = [k for k in keys if k != ID]
-    joined = start.select(*others, *schema.SOURCE_COLUMNS).join(folded, [*keys], "left")
-    return joined.select(
-        *others,
-        *[
-            F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in CHANGED_FIELDS
-            else (F.coalesce(F.col("_updated"), F.col(c)).alias(c) if c == "updated_at" else F.col(c))
-            for c in schema.SOURCE_COLUMNS
-        ],
-        F.coalesce(F.col("_removed"), F.lit(False)).alias("_removed"),
-        *[F.col(f).alias(f"_old_{f}") for f in (*CHANGED_FIELDS, "updated_at")],
+    fields = ["updated_at", "change_seq", *CHANGED_FIELDS, *(["received_at"] if known_at else [])]
+    gathered = changes.groupBy(ID).agg(F.collect_set(F.struct(*fields, (F.upper(F.trim("op")) == "D").alias("removes"))).alias("_changes"))
+
+    def counts(change: Column) -> Column:
+        newer = _newer(change["updated_at"], F.col("updated_at"))
+        return newer & (change["received_at"] <= F.col(known_at)) if known_at else newer
+
+    def last(field: str) -> Column:
+        given = F.filter("_applied", lambda c: c[field].isNotNull())
+        return F.array_max(F.transform(given, lambda c: F.struct(c["updated_at"], c["change_seq"], c[field].alias("value"))))["value"]
+
+    applied = start.join(gathered, ID, "left").withColumn("_applied", F.filter("_changes", counts))
+    new = {c: F.coalesce(last(c), F.col(c)).alias(c) for c in (*CHANGED_FIELDS, "updated_at")}
+    return applied.select(
+        *(c for c in start.columns if c not in schema.SOURCE_COLUMNS),
+        *(new.get(c, F.col(c)) for c in schema.SOURCE_COLUMNS),
+        F.coalesce(F.exists("_applied", lambda c: c["removes"]), F.lit(False)).alias("_removed"),
+        *[F.col(f).alias(f"_old_{f}") for f in new],
     )
 
 
-def apply_change_feed(start: DataFrame, changes: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+def apply_change_feed(start: DataFrame, changes: DataFrame) -> DataFrame:
     """Current rows after the change feed: updates set changed fields, deletes remove rows, stale changes lose."""
-    folded = fold_changes(start, changes, versions).where(~F.col("_removed"))
-    return folded.select(*schema.SOURCE_COLUMNS)
+    return fold_changes(start, changes).where(~F.col("_removed")).select(*schema.SOURCE_COLUMNS)
 
 
 def unknown_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
@@ -164,13 +145,13 @@ def unknown_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
     return distinct_changes(changes).join(start.select(ID), ID, "left_anti")
 
 
-def changed_months(start: DataFrame, changes: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+def changed_months(start: DataFrame, changes: DataFrame) -> DataFrame:
     """Per (year, month) of transaction date: transactions whose report contents change, and removals.
 
     A transaction changes when removed or when status or a flag differs
     (NULL equals NULL); a new updated_at alone does not count.
     """
-    return months_of_changed(fold_changes(start, changes, versions))
+    return months_of_changed(fold_changes(start, changes))
 
 
 def months_of_changed(folded: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cardledger import schema, session
 from cardledger.functions.periods import previous_month_bounds
 from cardledger.operators.changes import ID, fold_changes
-from cardledger.operators.filters import derive_year_month, filter_completed, normalize_status
-from cardledger.operators.usage import attach_card_usage
+from cardledger.operators.filters import derive_year_month, normalize_status
+from cardledger.operators.usage import attach_usage_of_sets
 
 _ALWAYS = "TIMESTAMP_NTZ'0001-01-01'"
 _NEVER = "TIMESTAMP_NTZ'9999-12-31 23:59:59.999999'"
@@ -55,18 +55,20 @@ def rows_as_known(source: DataFrame, changes: DataFrame, runs: DataFrame) -> Dat
     versions = version_intervals(source)
     date, held = versions["transaction_date"], (F.col("valid_from") <= F.col("requested_at")) & (F.col("requested_at") < F.col("valid_to"))
     same_month = (F.year(date) == F.col("period_year")) & (F.month(date) == F.col("period_month"))
-    start = session.stored(
-        versions.join(asked, same_month & held).select("run_id", "requested_at", *schema.SOURCE_COLUMNS), "known-versions"
-    )
-    received = changes.join(start.select("run_id", ID, "requested_at"), ID).where("received_at <= requested_at")
-    return fold_changes(start, received, keys=("run_id", ID)).where("NOT _removed").select("run_id", *schema.SOURCE_COLUMNS)
+    start = versions.join(asked, same_month & held).select("run_id", "requested_at", *schema.SOURCE_COLUMNS)
+    # The versions lie by id, so the changes come to them and no row moves again.
+    return fold_changes(start, changes, "requested_at").where("NOT _removed").select("run_id", *schema.SOURCE_COLUMNS)
 
 
 def reports_as_known(source: DataFrame, changes: DataFrame, runs: DataFrame, money_scale: int | None = None) -> DataFrame:
     """Both reports of every requested run as they stood at its request; ``report`` names the report."""
     rows = session.stored(rows_as_known(source, changes, runs), "known-rows")
-    reports = []
-    for name, part in (("all_report", normalize_status(rows)), ("completed_report", filter_completed(rows))):
-        figures = derive_year_month(attach_card_usage(part, ["run_id", "card_number"], money_scale))
-        reports.append(figures.select("run_id", F.lit(name).alias("report"), *schema.REPORT_COLUMNS))
-    return reports[0].unionByName(reports[1])
+    completed = F.col("transaction_status") == "Completed"
+    # The rows move to their cards once for both reports.
+    figures = attach_usage_of_sets(rows, ["run_id", "card_number"], {"every": F.lit(True), "completed": completed}, money_scale)
+    held = F.array(
+        F.struct(F.lit("all_report").alias("report"), F.col("every").alias("figures")),
+        F.when(completed, F.struct(F.lit("completed_report").alias("report"), F.col("completed").alias("figures"))),
+    )
+    reports = derive_year_month(normalize_status(figures.withColumn("_held", F.explode(F.array_compact(held)))))
+    return reports.select("*", "_held.report", "_held.figures.*").select("run_id", "report", *schema.REPORT_COLUMNS)

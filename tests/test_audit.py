@@ -45,3 +45,17 @@ def test_later_changes_alter_nothing(spark, sf001):
     assert not later.isEmpty()
     with_all, without = audit.rows_as_known(source, feed, run), audit.rows_as_known(source, feed.subtract(later), run)
     assert with_all.exceptAll(without).isEmpty() and without.exceptAll(with_all).isEmpty() and not without.isEmpty()
+
+
+def test_changes_come_to_the_rows(spark, sf001):
+    source, feed, runs = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("card_txn", "card_txn_changes", "report_runs"))
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in names}
+    try:
+        for k in names:
+            spark.conf.set(k, "-1")
+        plan = audit.rows_as_known(source, feed, runs)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(transaction_id" in plan and "hashpartitioning(run_id" not in plan
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
