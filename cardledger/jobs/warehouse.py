@@ -79,13 +79,15 @@ def rebuild_warehouse_from_all_sources(spark: SparkSession, data_dir: str) -> Da
     extract, feed = (read_table(spark, data_dir, name) for name in ("card_txn", "card_txn_changes"))
     # Filed by date first, copies in different partitions are equal and the merge keeps one.
     loaded = derive_year_month(read_table(spark, data_dir, "txn_warehouse"))
-    merged = session.stored(changes.upsert(extract, loaded).select(*schema.SOURCE_COLUMNS), "merged")
+    merged, without_id = (part.select(*schema.SOURCE_COLUMNS) for part in changes.upsert_parts(extract, loaded))
     good, bad = text_records.split_records(text_records.typed_ingest(read_table(spark, data_dir, "card_txn_csv")))
     bad.write.parquet(f"{root}/quarantine")
-    exported = text_records.first_per_id(good).join(merged.select("transaction_id"), "transaction_id", "left_anti")
-    known = session.stored(merged.where(F.col("transaction_id").isNotNull()).unionByName(exported), "known")
-    changes.unknown_changes(known, feed).write.parquet(f"{root}/unknown_changes")
-    rows = changes.apply_change_feed(known, feed).unionByName(merged.where(F.col("transaction_id").isNull()))
+    ids = extract.select("transaction_id").unionByName(loaded.select("transaction_id"))
+    exported = text_records.first_per_id(good).join(ids, "transaction_id", "left_anti")
+    changes.unknown_changes(ids.unionByName(good.select("transaction_id")), feed).write.parquet(f"{root}/unknown_changes")
+    # Both parts lie by id and take their changes there, so the rows move again only to be filed by month.
+    current = changes.apply_change_feed(merged, feed).unionByName(changes.apply_change_feed(exported, feed))
+    rows = current.unionByName(without_id)
     name = tables.import_snapshot(spark, derive_year_month(rows), session.unique_name("warehouse"), "transactions", root)
     return spark.table(name).select(*schema.TABLE_COLUMNS)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger import schema
+from cardledger.operators.filters import derive_year_month
 
 ID = "transaction_id"
 CHANGED_FIELDS = ("transaction_status", "fraud_flag", "fraud_alert_sent")
@@ -36,7 +37,8 @@ def dedupe_transactions(df: DataFrame) -> DataFrame:
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
-    without_id = df.where(F.col(ID).isNull()).select(*schema.SOURCE_COLUMNS).distinct()
+    # As a literal, the missing id lets Spark leave these rows out of plans that ask for rows with one.
+    without_id = df.where(F.col(ID).isNull()).select(*schema.SOURCE_COLUMNS).distinct().withColumn(ID, F.lit(None).cast(schema.TYPES[ID]))
     return with_id.unionByName(without_id)
 
 
@@ -56,35 +58,41 @@ def upsert(extract: DataFrame, warehouse: DataFrame) -> DataFrame:
     month of its date. ``_moved`` marks rows that the merge writes, including
     warehouse rows stored more than once, whose copies the merge removes.
     """
+    with_id, without_id = upsert_parts(extract, warehouse)
+    return with_id.unionByName(without_id)
+
+
+def upsert_parts(extract: DataFrame, warehouse: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`upsert` with an id, which lie by id for later joins, and those without."""
+    has_id = F.col(ID).isNotNull()
     ex = dedupe_transactions(extract)
     versions = Window.partitionBy(ID)
     latest_first = [F.col("updated_at").desc_nulls_last(), *(F.col(c).desc_nulls_last() for c in schema.TABLE_COLUMNS if c not in (ID, "updated_at"))]
+    copies = F.count(F.lit(1)).alias("_copies")
     # Dealt by id once: the grouping of copies, the windows and the join all find their rows together.
     wh = (
-        warehouse.repartition(ID).groupBy(*schema.TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+        warehouse.where(has_id).repartition(ID).groupBy(*schema.TABLE_COLUMNS).agg(copies)
         .withColumn("_version", F.row_number().over(versions.orderBy(*latest_first)))
         .withColumn("_versions", F.count(F.lit(1)).over(versions))
         .withColumn("_held", F.collect_set(F.struct("year", "month")).over(versions))
     )
-    ex_id = ex.where(F.col(ID).isNotNull()).select(F.struct(*schema.SOURCE_COLUMNS).alias("e"), F.col(ID).alias("_id"))
-    wh_id = wh.select(F.struct(*schema.TABLE_COLUMNS, "_copies", "_version", "_versions", "_held").alias("w"), F.col(ID).alias("_id"))
-    both = ex_id.join(wh_id, "_id", "full_outer").where(F.col("e").isNull() | F.col("w").isNull() | (F.col("w._version") == 1))
+    ex_id = ex.where(has_id).select(ID, F.struct(*schema.SOURCE_COLUMNS).alias("e"))
+    wh_id = wh.select(ID, F.struct(*schema.TABLE_COLUMNS, "_copies", "_version", "_versions", "_held").alias("w"))
+    # Unlike a full outer join, left joins to the ids leave the rows dealt by id in Spark's eyes too.
+    ids = extract.select(ID).unionByName(warehouse.select(ID)).where(has_id).distinct()
+    both = ids.join(ex_id, ID, "left").join(wh_id, ID, "left").where(F.col("e").isNull() | F.col("w").isNull() | (F.col("w._version") == 1))
     extract_wins = F.col("e").isNotNull() & (F.col("w").isNull() | ~_newer(F.col("w.updated_at"), F.col("e.updated_at")))
     chosen = both.select(
-        *[F.when(extract_wins, F.col(f"e.{c}")).otherwise(F.col(f"w.{c}")).alias(c) for c in schema.SOURCE_COLUMNS],
+        *[F.col(ID) if c == ID else F.when(extract_wins, F.col(f"e.{c}")).otherwise(F.col(f"w.{c}")).alias(c) for c in schema.SOURCE_COLUMNS],
         F.when(extract_wins, F.year(F.col("e.transaction_date"))).otherwise(F.col("w.year")).cast("int").alias("year"),
         F.when(extract_wins, F.month(F.col("e.transaction_date"))).otherwise(F.col("w.month")).cast("int").alias("month"),
         (extract_wins | (F.col("w._copies") > 1)).alias("_moved"),
         F.when(F.col("e").isNotNull() & F.col("w").isNotNull() & (extract_wins | (F.col("w._versions") > 1)), F.col("w._held")).alias("_left"),
     )
-    inserted = ex.where(F.col(ID).isNull()).select(
-        *schema.SOURCE_COLUMNS,
-        F.year("transaction_date").cast("int").alias("year"),
-        F.month("transaction_date").cast("int").alias("month"),
-        F.lit(True).alias("_moved"),
-        F.lit(None).cast("array<struct<year:int,month:int>>").alias("_left"),
-    )
-    return chosen.unionByName(inserted)
+    inserted = derive_year_month(ex.where(~has_id)).withColumn("_moved", F.lit(True))
+    kept = warehouse.where(~has_id).groupBy(*schema.TABLE_COLUMNS).agg(copies).withColumn("_moved", F.col("_copies") > 1).drop("_copies")
+    without_id = inserted.unionByName(kept).withColumn("_left", F.lit(None).cast("array<struct<year:int,month:int>>"))
+    return chosen, without_id
 
 
 def affected_partitions(merged: DataFrame) -> DataFrame:

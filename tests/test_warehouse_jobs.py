@@ -174,3 +174,19 @@ def test_changes_are_folded_once_for_months_and_reports(spark, sf001, monkeypatc
     monkeypatch.setattr(change_operators, "fold_changes", lambda *args: folds.append(1) or fold(*args))
     assert changes.restate_months_after_changes(spark, sf001).count() > 0
     assert len(folds) == 1
+
+
+def test_merged_rows_take_changes_where_they_lie(spark, sf001):
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in names}
+    extract, held, feed = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("card_txn", "txn_warehouse", "card_txn_changes"))
+    try:
+        for k in names:
+            spark.conf.set(k, "-1")
+        merged, _ = change_operators.upsert_parts(extract, held)
+        plan = change_operators.apply_change_feed(merged, feed)._jdf.queryExecution().executedPlan().toString()
+        # The extract, the held rows, the ids and the changes each move once; the merged rows don't.
+        assert plan.count("Exchange hashpartitioning(transaction_id") == 4
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
