@@ -146,9 +146,7 @@ def merge_into_table(spark: SparkSession, name: str, extract: DataFrame) -> int:
     candidates = candidates.persist()
     try:
         in_scope = tables.rows_in_partitions(table, candidates)
-        merged = session.stored(changes.upsert(extract, in_scope), "merged")
-        affected = changes.affected_partitions(merged)
-        return tables.rewrite_partitions(spark, name, merged.drop("_moved", "_left"), affected)
+        return tables.rewrite_partitions(spark, name, changes.upsert(extract, in_scope), changes.affected_partitions)
     finally:
         candidates.unpersist()
 

@@ -9,6 +9,7 @@ by position.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -149,7 +150,8 @@ def rows_in_partitions(table: DataFrame, partitions: DataFrame | list[tuple[int
 
 
 def rewrite_partitions(
-    spark: SparkSession, name: str, rows: DataFrame, affected: DataFrame | list[tuple[int | None, int | None]]
+    spark: SparkSession, name: str, rows: DataFrame,
+    affected: DataFrame | list[tuple[int | None, int | None]] | Callable[[DataFrame], DataFrame],
 ) -> int:
     """Replace exactly the ``affected`` (year, month) partitions of the table with ``rows``; returns their number.
 
@@ -160,20 +162,31 @@ def rewrite_partitions(
     works on the table next completes it, so a stop midway loses no row. An affected
     partition without rows points to a folder without files.
 
+    ``affected`` may also be a function that finds the partitions in the written rows. All rows
+    are written then, with any further columns it needs, which readers of the table don't see.
+
     Replaced files stay in place, since readers may still use them; removing them is
     left to the deployment's clean-up. Read such a table through the catalog only.
     """
-    listed = sorted(set(affected if isinstance(affected, list) else partition_values(affected)), key=repr)
-    if not listed:
-        return 0
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
     folder = f"{location}/_rewrites/{uuid.uuid4().hex}"
-    counted, written = counting(rows_in_partitions(rows.select(*schema.TABLE_COLUMNS), listed))
-    write_partitioned(counted, f"{folder}/rows", "append", rebalance=True)
+    if callable(affected):
+        write_partitioned(rows, f"{folder}/rows", "append", rebalance=True)
+        written_rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        listed = sorted(set(partition_values(affected(written_rows))), key=repr)
+        count = rows_in_partitions(written_rows, listed).count()
+    else:
+        listed = sorted(set(affected if isinstance(affected, list) else partition_values(affected)), key=repr)
+        if listed:
+            counted, written = counting(rows_in_partitions(rows.select(*schema.TABLE_COLUMNS), listed))
+            write_partitioned(counted, f"{folder}/rows", "append", rebalance=True)
+            count = written.get.get("rows", 0)
+    if not listed:
+        return 0
     spark.createDataFrame(listed, "year int, month int").coalesce(1).write.parquet(f"{folder}/partitions")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{UNFINISHED}' = '{folder}')")
     finish_rewrite(spark, name)
-    return written.get.get("rows", 0)
+    return count
 
 
 def finish_rewrite(spark: SparkSession, name: str) -> None:

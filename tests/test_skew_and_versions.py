@@ -58,3 +58,18 @@ def test_merge_replaces_all_versions_of_an_id(spark):
         changes.merge_into_table(spark, name, frame([row(1, 9, 4)]))
         stored = sorted((r.transaction_id, r.updated_at.day, r.month) for r in spark.table(name).collect())
         assert stored == [(1, 9, 4), (2, 1, 3), (2, 2, 3)]
+
+
+def test_rewrite_finds_its_partitions_in_the_written_rows(spark):
+    months = spark.range(6).select((F.col("id") % 3 + 1).cast("int").alias("month"), F.col("id").alias("transaction_id"))
+    rows = months.select(*[
+        F.col(c) if c in months.columns else F.lit(2024 if c == "year" else None).cast(schema.table_schema()[c].dataType).alias(c)
+        for c in schema.TABLE_COLUMNS
+    ])
+    name = tables.import_snapshot(spark, rows, session.unique_name("found"), "transactions", session.new_run_dir(spark, "found"))
+    changed = rows.withColumn("card_id", F.lit("new")).withColumn("_moved", F.col("month") == 2)
+    assert tables.rewrite_partitions(spark, name, changed, lambda written: written.where("_moved")) == 2
+    found = spark.table(name)
+    assert found.columns == list(schema.TABLE_COLUMNS) and found.count() == 6
+    assert {r.month for r in found.where("card_id = 'new'").collect()} == {2}
+    assert tables.rewrite_partitions(spark, name, changed, lambda written: written.where("month = 9")) == 0
