@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,61 @@ def test_training_reads_only_its_inputs_in_few_tasks(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         ml.train_fraud_model(rows.repartition(100), dt.datetime(2024, 12, 1), "never written")
     assert given == [({"label", "transaction_date", *ml.NUMERIC, *(f"c_{c}" for c in ml.CATEGORICAL)}, spark.sparkContext.defaultParallelism)]
+
+
+def test_trees_read_each_combination_once_and_score_like_trees_on_all_rows(spark, monkeypatch):
+    # Made-up inputs: 6,000 different amounts, few other values.
+    hour = F.col("id") % 4
+    inputs = {
+        **{c: F.lit(0.0) for c in ml.NUMERIC},
+        "f_amount": (F.col("id") * 7919 % 6007 + 1) / 10,
+        "f_hour": hour.cast("double"),
+        **{f"c_{c}": F.lit("one") for c in ml.CATEGORICAL},
+        "c_card_type": F.when(F.col("id") % 3 == 0, "visa").otherwise("amex"),
+    }
+    rows = spark.range(6000).withColumns(inputs).withColumn("f_log_amount", F.log1p("f_amount"))
+    chance = F.pmod(F.xxhash64("id"), F.lit(100))
+    rows = rows.withColumn("label", (chance < F.when((F.col("f_amount") > 400) & (hour == 1), 60).when(F.col("c_card_type") == "visa", 20).otherwise(5)).cast("double")).persist()
+
+    given = []
+
+    class Trees(ml.GBTClassifier):
+        def _fit(self, dataset):
+            given.append(dataset.agg(F.count("*"), F.sum("n_rows")).first())
+            return super()._fit(dataset)
+
+    plain = ml.Pipeline(stages=[
+        ml.StringIndexer(inputCols=[f"c_{c}" for c in ml.CATEGORICAL], outputCols=[f"i_{c}" for c in ml.CATEGORICAL], handleInvalid="keep"),
+        ml.OneHotEncoder(inputCols=[f"i_{c}" for c in ml.CATEGORICAL], outputCols=[f"o_{c}" for c in ml.CATEGORICAL]),
+        ml.VectorAssembler(inputCols=[*ml.NUMERIC, *(f"o_{c}" for c in ml.CATEGORICAL)], outputCol="features"),
+        ml.GBTClassifier(labelCol="label", maxIter=40, maxDepth=4, seed=7),
+    ]).fit(rows)
+    monkeypatch.setattr(ml, "GBTClassifier", Trees)
+    counted = ml.fraud_pipeline().fit(rows)
+    score = ml.vector_to_array("probability")[1]
+    expected = {r.id: r.score for r in plain.transform(rows).select("id", score.alias("score")).collect()}
+    got = {r.id: r.score for r in counted.transform(rows).select("id", score.alias("score")).collect()}
+    rows.unpersist()
+    assert got == pytest.approx(expected, abs=1e-6)
+    # 32 ranges of the amount (its logarithm has the same), 4 hours, 2 card types, 2 labels.
+    assert given[0][0] <= 32 * 4 * 2 * 2 and given[0][1] == 6000
+
+
+def test_a_frequent_value_leaves_its_bounds_to_the_values_after_it():
+    values = np.array([0.0] * 900 + [float(v) for v in range(1, 101)])
+    bounds = ml.range_bounds(values, bins=4)
+    assert bounds == [0.5, 1.5, 2.5]
+    assert ml.range_bounds(np.arange(8.0), bins=4) == [1.5, 3.5, 5.5]
+    assert ml.range_bounds(np.array([2.0, 1.0, 2.0, np.nan]), bins=4) == [1.5]
+    assert ml.range_bounds(np.array([3.0, 3.0]), bins=4) == []
+
+
+def test_scoring_finds_current_versions_once(spark, tmp_path, monkeypatch):
+    synth.synth_transactions(spark, 2025, (6, 7), 40, seed=9, n_cards=6).write.parquet(f"{tmp_path}/card_txn.parquet")
+    found = []
+    monkeypatch.setattr(models, "dedupe_transactions", lambda df, f=models.dedupe_transactions: found.append(1) or f(df))
+    monkeypatch.setattr(ml, "train_fraud_model", lambda current, *_: found.append(set(current.columns)))
+    monkeypatch.setattr(ml, "score_fraud", lambda later, _: later)
+    later = models.fraud_model_score(spark, str(tmp_path))
+    assert found == [1, set(ml.READS)] and set(later.columns) == set(ml.READS)
+    assert {r.m for r in later.select(F.month("transaction_date").alias("m")).collect()} == {7}
